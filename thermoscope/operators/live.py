@@ -124,9 +124,9 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     An aggregate ``max`` over a struct, combined map-side: a location with many
     fetches never has to be sorted as one window partition.
     """
-    keep = [c for c in readings.columns if c not in ("location_name",)]
-    latest = readings.groupBy("location_name").agg(
-        F.max(F.struct("fetched_at", "fetch_id", *keep)).alias("_r"))
+    keep = ["fetched_at", "fetch_id"] + [c for c in readings.columns
+                                         if c not in ("location_name", "fetched_at", "fetch_id")]
+    latest = readings.groupBy("location_name").agg(F.max(F.struct(*keep)).alias("_r"))
     return latest.select("location_name", *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 

@@ -74,7 +74,6 @@ def nearest_match(
         sok = sok & is_finite(f"_s{i}")
     st = st.where(sok)
 
-    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     point_cols = [f"_p{i}" for i in range(len(pkeys))]
     resolved_levels = []
     for size in cells:
@@ -82,8 +81,8 @@ def nearest_match(
         st_c = st.select("*", *[_cells(F.col(f"_s{i}"), size).alias(f"_c{i}") for i in range(len(skeys))])
         probe = remaining
         for i in range(len(pkeys)):
-            probe = probe.withColumn(f"_c{i}", F.explode(F.transform(
-                offsets, lambda o, i=i: _cells(F.col(f"_p{i}"), size) + o)))
+            home = _cells(F.col(f"_p{i}"), size)
+            probe = probe.withColumn(f"_c{i}", F.explode(F.array(home - 1, home, home + 1)))
         cand = probe.join(st_c, on=cell_cols, how="inner")
         if planar:
             d_lat = F.col("_p0") - F.col("_s0")
