@@ -142,3 +142,8 @@ def parse_iso_utc(text: Column | str) -> Column:
 def is_finite(x: Column | str) -> Column:
     x = _col(x)
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -19,6 +19,7 @@ from thermoscope.functions.columns import (
     point_name,
     round_half_away,
     score_columns,
+    utc_date,
     wind_direction,
     wind_speed,
 )
@@ -190,7 +191,7 @@ def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0) -
         carry=["mean_temperature", "stddev_temperature"])
     m = F.col("match")
     out = parsed.join(matches, on=["latitude", "longitude"], how="left").select(
-        F.to_date("poll_ts").alias("date"),
+        utc_date("poll_ts").alias("date"),
         m.City.alias("City"), m.Country.alias("Country"),
         F.col("latitude").alias("latitude_numeric"), F.col("longitude").alias("longitude_numeric"),
         F.col("temperature_celsius").alias("temperature"),

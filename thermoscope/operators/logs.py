@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoscope.functions.columns import parse_rfc3339
+from thermoscope.functions.columns import parse_rfc3339, utc_date
 
 # Known JSON fields and the record column each becomes.
 FIELD_COLUMNS = [
@@ -272,7 +272,7 @@ def latency_approx(records: DataFrame, window: str = "5 minutes", q: float = 0.9
 
 def period_offset(records: DataFrame, service: str | None = None) -> DataFrame:
     """Records per UTC day beside the day before's count (null when that day has none)."""
-    daily = _by_service(records, service).groupBy(F.to_date("ts").alias("day")).count()
+    daily = _by_service(records, service).groupBy(utc_date("ts").alias("day")).count()
     prev = daily.select(F.date_add("day", 1).alias("day"), F.col("count").alias("previous_count"))
     return daily.join(prev, on="day", how="left").select("day", "count", "previous_count")
 
@@ -347,3 +347,20 @@ def retention(records: DataFrame, as_of: str = "2026-02-01T00:00:00Z", hours: in
     """Records with ``ts >= as_of - hours``."""
     start = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(hours))
     return records.where(F.col("ts") >= start)
+
+
+def write_records(records: DataFrame, path: str) -> None:
+    """Store records partitioned by UTC event day (``date``), replacing earlier output.
+
+    ``rebalance`` on the day lets adaptive execution split a busy day over several
+    write tasks and merge quiet ones, so files stay near the target size.
+    """
+    (records.withColumn("date", utc_date("ts"))
+     .hint("rebalance", "date")
+     .sortWithinPartitions("date", "service", "ts")
+     .write.mode("overwrite").partitionBy("date").parquet(path))
+
+
+def read_records(spark, path: str) -> DataFrame:
+    """Stored records (with ``timestamp_text``); the ``date`` partition column is dropped."""
+    return spark.read.parquet(path).drop("date")
