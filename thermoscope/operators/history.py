@@ -38,7 +38,11 @@ def clean_monthly(monthly: DataFrame) -> DataFrame:
     a finite number (empty, ``NaN``, ``n/a``). Repeated rows are kept.
     """
     temperature = F.col("AverageTemperature").try_cast("double")
-    date = F.try_to_date(F.col("dt"), "yyyy-MM-dd")
+    dt = F.col("dt")
+    # The shape test keeps the cast strict (exactly yyyy-MM-dd) and is cheaper than a
+    # pattern-based parse, which would run once per reference to the date.
+    shaped = (F.length(dt) == 10) & (F.substring(dt, 5, 1) == "-") & (F.substring(dt, 8, 1) == "-")
+    date = F.when(shaped, dt.try_cast("date"))
     return (
         monthly
         .select(

@@ -137,10 +137,19 @@ def latitude_baseline(history: DataFrame) -> DataFrame:
         F.col("latitude_numeric").isNotNull())
 
 
-def score_snapshot(readings: DataFrame, history: DataFrame, threshold: float = 2.0) -> DataFrame:
-    """Latest reading per location scored against the station nearest in latitude."""
+def _stored(df: DataFrame, materialize: bool) -> DataFrame:
+    return df.checkpoint(eager=True) if materialize else df
+
+
+def score_snapshot(readings: DataFrame, history: DataFrame, threshold: float = 2.0,
+                   materialize: bool = True) -> DataFrame:
+    """Latest reading per location scored against the station nearest in latitude.
+
+    With ``materialize`` the (small) latitude baseline is checkpointed once, so the
+    history behind it is derived once for all matching levels.
+    """
     latest = latest_readings(readings).withColumn("temperature_celsius", kelvin_to_celsius("temperature"))
-    baseline = latitude_baseline(history)
+    baseline = _stored(latitude_baseline(history), materialize)
     matches = nearest_match(
         latest, baseline, point_lat="latitude", point_lon=None, station_lat="latitude_numeric",
         station_lon=None, tie_keys=["City", "Country"],
@@ -162,8 +171,9 @@ def stations_with_coordinates(history: DataFrame) -> DataFrame:
         F.col("latitude_numeric").isNotNull() & F.col("longitude_numeric").isNotNull())
 
 
-def nearest_station(points: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_station(points: DataFrame, stations: DataFrame, materialize: bool = True) -> DataFrame:
     """Every watch point (repeats kept) with its nearest station by planar distance."""
+    stations = _stored(stations, materialize)
     matches = nearest_match(
         points, stations, point_lat="lat", point_lon="lon", station_lat="latitude_numeric",
         station_lon="longitude_numeric",
@@ -181,8 +191,13 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return polls.withColumn("poll_ts", parse_iso_utc("poll_time"))
 
 
-def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0) -> DataFrame:
-    """Live-history rows: each poll (repeats kept) scored against its nearest station."""
+def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0,
+                materialize: bool = True) -> DataFrame:
+    """Live-history rows: each poll (repeats kept) scored against its nearest station.
+
+    Pass ``materialize=False`` when ``stations`` is already a stored table.
+    """
+    stations = _stored(stations, materialize)
     parsed = parse_polls(polls)
     matches = nearest_match(
         parsed, stations, point_lat="latitude", point_lon="longitude", station_lat="latitude_numeric",

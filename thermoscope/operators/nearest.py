@@ -8,10 +8,13 @@ such candidate move on to a coarser grid. The coarsest level spans the whole glo
 so every point with a station somewhere is resolved, and each point is only ever
 compared with the stations of a neighbourhood sized to its nearest distance.
 
-Points are deduplicated on their coordinates before matching (many readings share a
-location), and the match is joined back on the coordinates, so repeated readings of
-a busy location cost one match. Candidate selection is an aggregate ``min`` over a
-struct of (distance, tie-break keys, carried columns): map-side combined, no sort.
+The finest cell is sized from the station count (about one station per cell on
+average), so most points resolve at the first level, and each coarser level is
+eight times wider. Points are deduplicated on their coordinates before matching (many
+readings share a location) and the match is joined back on the coordinates, so
+repeated readings of a busy location cost one match. Candidate selection is an
+aggregate ``min`` over a struct of (distance, tie-break keys, carried columns):
+map-side combined, no sort.
 
 Two metrics are supported: ``planar`` — ``sqrt(Δlat² + Δlon²)`` in degrees, no wrap
 at ±180 — and ``latitude`` — ``|Δlat|``, longitude ignored.
@@ -19,14 +22,31 @@ at ±180 — and ``latitude`` — ``|Δlat|``, longitude ignored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.functions.columns import is_finite
 
-# Grid sides in degrees, finest first. The last exceeds any planar distance on the
-# globe (at most sqrt(180² + 360²) ≈ 402.5), so it resolves every remaining point.
-DEFAULT_CELLS = (0.5, 2.0, 8.0, 32.0, 512.0)
+# Largest possible distance on the globe per metric, in degrees.
+GLOBE_SPAN = {"planar": math.hypot(180.0, 360.0), "latitude": 180.0}
+GLOBE_AREA = {"planar": 180.0 * 360.0, "latitude": 180.0}
+# Target stations per finest cell: one per square cell, a few per latitude strip.
+STATIONS_PER_CELL = {"planar": 1.0, "latitude": 4.0}
+LEVEL_FACTOR = 8.0
+FINEST_CELL = 1.0 / 64.0
+
+
+def cell_ladder(station_count: int, metric: str = "planar") -> tuple[float, ...]:
+    """Grid sides, finest first: about one station per finest cell, the last spanning the globe."""
+    dims = 2 if metric == "planar" else 1
+    spacing = (GLOBE_AREA[metric] * STATIONS_PER_CELL[metric] / max(station_count, 1)) ** (1.0 / dims)
+    size = max(FINEST_CELL, 2.0 ** math.ceil(math.log2(spacing)))
+    ladder = [size]
+    while ladder[-1] <= GLOBE_SPAN[metric]:
+        ladder.append(ladder[-1] * LEVEL_FACTOR)
+    return tuple(ladder)
 
 
 def _cells(x: Column, size: float) -> Column:
@@ -44,7 +64,8 @@ def nearest_match(
     tie_keys: list[str],
     carry: list[str],
     metric: str = "planar",
-    cells: tuple[float, ...] = DEFAULT_CELLS,
+    cells: tuple[float, ...] | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """For every distinct point coordinate, the nearest station.
 
@@ -52,56 +73,67 @@ def nearest_match(
     and at least one station, with a struct column ``match`` holding ``distance``,
     the ``tie_keys`` and the ``carry`` columns of the chosen station. Equal distances
     are broken by ``tie_keys`` ascending.
+
+    ``stations`` should be a stored or checkpointed table: every level reads it. With
+    ``materialize`` the distinct points are checkpointed to the session's shared
+    folder first, so the levels do not re-derive them. ``cells`` defaults to
+    :func:`cell_ladder` of the station count.
+
+    Each level is one join and one aggregate: the aggregate keeps every probed point,
+    resolved ones leave through one filter and the rest go on through another, so no
+    anti-join is needed.
     """
-    if metric not in ("planar", "latitude"):
+    if metric not in GLOBE_SPAN:
         raise ValueError("metric must be 'planar' or 'latitude'")
     planar = metric == "planar"
-    if cells[-1] <= 403.0:
-        raise ValueError("the coarsest cell must exceed 403 degrees so every point resolves")
 
     pkeys = [point_lat] + ([point_lon] if planar else [])
     skeys = [station_lat] + ([station_lon] if planar else [])
-    pts = points.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(pkeys)])
+    point_cols = [f"_p{i}" for i in range(len(pkeys))]
+    cell_cols = [f"_c{i}" for i in range(len(pkeys))]
+
     ok = F.lit(True)
-    for i in range(len(pkeys)):
-        ok = ok & is_finite(f"_p{i}")
-    remaining = pts.where(ok).distinct()
+    for c in point_cols:
+        ok = ok & is_finite(c)
+    remaining = points.select(*[F.col(k).alias(c) for k, c in zip(pkeys, point_cols)]).where(ok).distinct()
+    if materialize:
+        remaining = remaining.checkpoint(eager=True)
 
     payload = list(dict.fromkeys(tie_keys + carry))
-    st = stations.select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(skeys)], *payload)
     sok = F.lit(True)
     for i in range(len(skeys)):
         sok = sok & is_finite(f"_s{i}")
-    st = st.where(sok)
+    st = stations.select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(skeys)], *payload).where(sok)
+    if cells is None:
+        cells = cell_ladder(st.count(), metric)
+    if cells[-1] <= GLOBE_SPAN[metric]:
+        raise ValueError("the coarsest cell must exceed the largest distance on the globe")
+
+    if planar:
+        d_lat = F.col("_p0") - F.col("_s0")
+        d_lon = F.col("_p1") - F.col("_s1")
+        dist = F.sqrt(d_lat * d_lat + d_lon * d_lon)
+    else:
+        dist = F.abs(F.col("_p0") - F.col("_s0"))
+    candidate = F.when(F.col("_s0").isNotNull(), F.struct(dist.alias("distance"), *[F.col(k) for k in payload]))
 
-    point_cols = [f"_p{i}" for i in range(len(pkeys))]
     resolved_levels = []
     for size in cells:
-        cell_cols = [f"_c{i}" for i in range(len(pkeys))]
         st_c = st.select("*", *[_cells(F.col(f"_s{i}"), size).alias(f"_c{i}") for i in range(len(skeys))])
         probe = remaining
         for i in range(len(pkeys)):
             home = _cells(F.col(f"_p{i}"), size)
             probe = probe.withColumn(f"_c{i}", F.explode(F.array(home - 1, home, home + 1)))
-        cand = probe.join(st_c, on=cell_cols, how="inner")
-        if planar:
-            d_lat = F.col("_p0") - F.col("_s0")
-            d_lon = F.col("_p1") - F.col("_s1")
-            dist = F.sqrt(d_lat * d_lat + d_lon * d_lon)
-        else:
-            dist = F.abs(F.col("_p0") - F.col("_s0"))
-        best = (
-            cand.groupBy(*point_cols)
-            .agg(F.min(F.struct(dist.alias("distance"), *[F.col(k) for k in payload])).alias("match"))
-            .where(F.col("match.distance") <= size)
-        )
-        resolved_levels.append(best)
-        remaining = remaining.join(best.select(*point_cols), on=point_cols, how="left_anti")
+        best = (probe.join(st_c, on=cell_cols, how="left")
+                .groupBy(*point_cols).agg(F.min(candidate).alias("match")))
+        done = F.col("match.distance") <= size
+        resolved_levels.append(best.where(done))
+        remaining = best.where(~F.coalesce(done, F.lit(False))).select(*point_cols)
 
     matched = resolved_levels[0]
     for level in resolved_levels[1:]:
         matched = matched.unionByName(level)
-    return matched.select(*[F.col(f"_p{i}").alias(k) for i, k in enumerate(pkeys)], "match")
+    return matched.select(*[F.col(c).alias(k) for c, k in zip(point_cols, pkeys)], "match")
 
 
 def require_any(df: DataFrame, other: DataFrame) -> DataFrame:

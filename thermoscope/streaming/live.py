@@ -47,7 +47,7 @@ def start_live_scoring(
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        scored = score_polls(batch, stations, threshold).withColumn("batch_id", F.lit(batch_id))
+        scored = score_polls(batch, stations, threshold, materialize=False).withColumn("batch_id", F.lit(batch_id))
         (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("Country", "batch_id").parquet(output))
         if counts_output is not None:
