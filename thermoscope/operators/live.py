@@ -34,7 +34,10 @@ FORECAST_BODY_SCHEMA = T.StructType([
     T.StructField("wind_v-surface", T.ArrayType(T.DoubleType())),
     T.StructField("pressure-surface", T.ArrayType(T.DoubleType())),
     T.StructField("rh-surface", T.ArrayType(T.DoubleType())),
+    T.StructField("_corrupt_record", T.StringType()),
 ])
+# Bodies that are not JSON objects of this shape land in the corrupt-record field.
+BODY_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
 
 READING_COLUMNS = ["timestamp", "location_name", "latitude", "longitude", "temperature", "wind_speed",
                    "wind_direction", "pressure", "humidity", "weather_condition"]
@@ -61,11 +64,11 @@ def decode_forecasts(payloads: DataFrame) -> DataFrame:
 
     Adds ``_ok`` (true when the response yields a reading) and ``_reason`` for the rest.
     """
-    parsed = payloads.withColumn("_b", F.from_json("body", FORECAST_BODY_SCHEMA))
+    parsed = payloads.withColumn("_b", F.from_json("body", FORECAST_BODY_SCHEMA, BODY_OPTIONS))
     ts0 = _first("_b", "ts")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(F.col("_b").isNull(), F.lit("unparseable body"))
+        .when(F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull(), F.lit("unparseable body"))
         .when(ts0.isNull(), F.lit("no forecast step"))
     )
     return parsed.select(
