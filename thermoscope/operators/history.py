@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoscope.functions.columns import is_finite, parse_coordinate, score_columns
 
@@ -29,6 +30,20 @@ HISTORY_COLUMNS = [
     "historical_mean_temperature", "historical_stddev_temperature", "temperature_zscore",
     "is_anomaly", "anomaly_status", "months_count",
 ]
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("City", T.StringType()),
+    T.StructField("latitude_numeric", T.DoubleType()),
+    T.StructField("longitude_numeric", T.DoubleType()),
+    T.StructField("temperature", T.DoubleType()),
+    T.StructField("historical_mean_temperature", T.DoubleType()),
+    T.StructField("historical_stddev_temperature", T.DoubleType()),
+    T.StructField("temperature_zscore", T.DoubleType()),
+    T.StructField("is_anomaly", T.BooleanType()),
+    T.StructField("anomaly_status", T.StringType()),
+    T.StructField("months_count", T.LongType()),
+    T.StructField("Country", T.StringType()),
+])
 
 
 def clean_monthly(monthly: DataFrame) -> DataFrame:
@@ -79,13 +94,9 @@ def yearly_means(clean: DataFrame, min_rows: int = 6) -> DataFrame:
 
 
 def city_statistics(yearly: DataFrame, keys: list[str] = CITY_KEYS, value: str = "temperature") -> DataFrame:
-    """Mean and sample stddev of ``value`` per key, over rows whose keys are all non-null."""
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
+    """Mean and sample stddev of ``value`` per key (null keys form their own groups)."""
     return (
-        yearly.where(not_null)
-        .groupBy(*keys)
+        yearly.groupBy(*keys)
         .agg(F.avg(value).alias("historical_mean_temperature"),
              F.stddev_samp(value).alias("historical_stddev_temperature"))
     )
@@ -94,10 +105,27 @@ def city_statistics(yearly: DataFrame, keys: list[str] = CITY_KEYS, value: str =
 def score_yearly(yearly: DataFrame, keys: list[str] = CITY_KEYS, threshold: float = 2.0) -> DataFrame:
     """History rows: each station-year scored against its city's pooled statistics.
 
-    Rows with a null key get null statistics and a ``Normal`` label.
+    Rows with a null key get null statistics and a ``Normal`` label. The join is
+    null-safe and the null-key statistics are masked afterwards: a plain equality
+    join would make the optimizer push a not-null filter into the statistics branch,
+    so the two branches would no longer share one yearly roll-up and the raw scan
+    and its shuffle would run twice.
     """
-    stats = city_statistics(yearly, keys)
-    joined = yearly.join(stats, on=keys, how="left")
+    stats = city_statistics(yearly, keys).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        "historical_mean_temperature", "historical_stddev_temperature")
+    cond = None
+    for i, k in enumerate(keys):
+        c = yearly[k].eqNullSafe(stats[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    joined = yearly.join(stats, on=cond, how="left").select(
+        *yearly.columns,
+        F.when(keyed, F.col("historical_mean_temperature")).alias("historical_mean_temperature"),
+        F.when(keyed, F.col("historical_stddev_temperature")).alias("historical_stddev_temperature"),
+    )
     return joined.select(
         "year", "City", "Country", "latitude_numeric", "longitude_numeric", "temperature",
         "historical_mean_temperature", "historical_stddev_temperature",
@@ -125,8 +153,8 @@ def write_history(history: DataFrame, path: str) -> None:
 
 
 def read_history(spark, path: str) -> DataFrame:
-    """Stored history with the ``Country`` partition column recovered, in the stored order of columns."""
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    """Stored history; the ``Country`` partition column is read as text whatever the names look like."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def station_baseline(history: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -1,20 +1,25 @@
 """Runnable history jobs: each takes a session and the folder holding the input tables.
 
-Every job reads ``station_months`` from ``source_dir``, builds the scored history
-lazily and applies one report, so each returns a DataFrame whose work grows with the
-input. :func:`history_build` and :func:`history_by_country` also store the history
-table under the session's shared folder and read it back, which is how the served
-queries see it in production.
+:func:`history_build` is the batch job: it derives the scored history from the raw
+``station_months`` export and stores it partitioned by ``Country``. The served
+queries read the stored table, as the service does in production: :func:`served_history`
+builds it once per input snapshot (the input files' sizes and modification times)
+under the session's shared folder and reuses it while the input is unchanged.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import history as h
 from thermoscope.operators import monthly, reports, trends
-from thermoscope.sources.tables import read_table
-from thermoscope.storage import run_dir
+from thermoscope.sources.tables import read_table, table_path
+from thermoscope.storage import run_dir, shared_dir
+
+_stored_lock = threading.Lock()
+_stored_paths: dict[tuple, str] = {}
 
 
 def history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,13 +34,42 @@ def store_history(spark: SparkSession, source_dir: str, path: str | None = None)
     return path
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Sizes and modification times of the files under ``path`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def served_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored history for the current input, built on first use and then reused."""
+    key = (shared_dir(spark), input_fingerprint(spark, table_path(source_dir, "station_months")))
+    with _stored_lock:
+        path = _stored_paths.get(key)
+        if path is None or not _exists(spark, f"{path}/_SUCCESS"):
+            path = store_history(spark, source_dir)
+            _stored_paths[key] = path
+    return h.read_history(spark, path)
+
+
 def history_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The batch job: clean, roll up, score, store; returns the stored table."""
     return h.read_history(spark, store_history(spark, source_dir))
 
 
 def station_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return h.station_baseline(history(spark, source_dir))
+    return h.station_baseline(served_history(spark, source_dir))
 
 
 def monthly_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,94 +81,93 @@ def anomaly_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.dataset_summary(history(spark, source_dir))
+    return reports.dataset_summary(served_history(spark, source_dir))
 
 
 def anomaly_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.anomaly_distribution(history(spark, source_dir))
+    return reports.anomaly_distribution(served_history(spark, source_dir))
 
 
 def hottest_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hottest_years(history(spark, source_dir))
+    return reports.hottest_years(served_history(spark, source_dir))
 
 
 def coldest_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.coldest_years(history(spark, source_dir))
+    return reports.coldest_years(served_history(spark, source_dir))
 
 
 def top_anomalies(spark: SparkSession, source_dir: str, label: str | None = None, limit: int = 100) -> DataFrame:
-    return reports.top_anomalies(history(spark, source_dir), label, limit)
+    return reports.top_anomalies(served_history(spark, source_dir), label, limit)
 
 
 def city_stats(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
-    return reports.city_stats(history(spark, source_dir), city)
+    return reports.city_stats(served_history(spark, source_dir), city)
 
 
 def history_lookup(spark: SparkSession, source_dir: str, city: str | None = None, limit: int = 100) -> DataFrame:
-    return reports.history_lookup(history(spark, source_dir), city, limit)
+    return reports.history_lookup(served_history(spark, source_dir), city, limit)
 
 
 def history_by_year(spark: SparkSession, source_dir: str, year: int = 2000, limit: int = 1000) -> DataFrame:
-    return reports.history_by_year(history(spark, source_dir), year, limit)
+    return reports.history_by_year(served_history(spark, source_dir), year, limit)
 
 
 def history_by_country(spark: SparkSession, source_dir: str, country: str = "Kaldora",
                        limit: int = 1000) -> DataFrame:
     """Served rows of one country from the stored table: only that partition is read."""
-    stored = h.read_history(spark, store_history(spark, source_dir))
-    return reports.history_by_country(stored, country, limit)
+    return reports.history_by_country(served_history(spark, source_dir), country, limit)
 
 
 def list_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.list_cities(history(spark, source_dir))
+    return reports.list_cities(served_history(spark, source_dir))
 
 
 def list_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.list_years(history(spark, source_dir))
+    return reports.list_years(served_history(spark, source_dir))
 
 
 def list_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.list_countries(history(spark, source_dir))
+    return reports.list_countries(served_history(spark, source_dir))
 
 
 def search_cities(spark: SparkSession, source_dir: str, text: str = "val", limit: int = 50) -> DataFrame:
-    return reports.search_cities(history(spark, source_dir), text, limit)
+    return reports.search_cities(served_history(spark, source_dir), text, limit)
 
 
 def latest_year(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
-    return reports.latest_year(history(spark, source_dir), limit)
+    return reports.latest_year(served_history(spark, source_dir), limit)
 
 
 def recent_years(spark: SparkSession, source_dir: str, years: int = 5, limit: int = 500) -> DataFrame:
-    return reports.recent_years(history(spark, source_dir), years, limit)
+    return reports.recent_years(served_history(spark, source_dir), years, limit)
 
 
 def recent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_summary(history(spark, source_dir))
+    return reports.recent_summary(served_history(spark, source_dir))
 
 
 def recent_anomalies(spark: SparkSession, source_dir: str, years: int = 5, limit: int = 50) -> DataFrame:
-    return reports.recent_anomalies(history(spark, source_dir), years, limit)
+    return reports.recent_anomalies(served_history(spark, source_dir), years, limit)
 
 
 def hemisphere_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hemisphere_stats(history(spark, source_dir))
+    return reports.hemisphere_stats(served_history(spark, source_dir))
 
 
 def hemisphere_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hemisphere_anomalies(history(spark, source_dir))
+    return reports.hemisphere_anomalies(served_history(spark, source_dir))
 
 
 def hemisphere_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hemisphere_comparison(history(spark, source_dir))
+    return reports.hemisphere_comparison(served_history(spark, source_dir))
 
 
 def band_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.band_stats(history(spark, source_dir))
+    return reports.band_stats(served_history(spark, source_dir))
 
 
 def warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.warming_trend(history(spark, source_dir))
+    return trends.warming_trend(served_history(spark, source_dir))
 
 
 def warming_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,8 +187,8 @@ def slowest_warming(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hemisphere_warming(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.hemisphere_warming(history(spark, source_dir))
+    return trends.hemisphere_warming(served_history(spark, source_dir))
 
 
 def period_comparison(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
-    return trends.period_comparison(history(spark, source_dir), city)
+    return trends.period_comparison(served_history(spark, source_dir), city)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import live
-from thermoscope.plans.history_jobs import history
+from thermoscope.plans.history_jobs import served_history
 from thermoscope.sources.tables import read_table
 from thermoscope.storage import run_dir
 
@@ -26,7 +26,7 @@ def forecast_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scored latest reading per location (lazy)."""
     readings = live.forecast_readings(read_table(spark, source_dir, "forecast_payloads"))
-    return live.score_snapshot(readings, history(spark, source_dir)).select(*live.SNAPSHOT_COLUMNS)
+    return live.score_snapshot(readings, served_history(spark, source_dir)).select(*live.SNAPSHOT_COLUMNS)
 
 
 def store_snapshot(spark: SparkSession, source_dir: str, path: str | None = None) -> str:
@@ -42,7 +42,7 @@ def snapshot_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
-    stations = live.stations_with_coordinates(history(spark, source_dir))
+    stations = live.stations_with_coordinates(served_history(spark, source_dir))
     return live.nearest_station(read_table(spark, source_dir, "watch_points"), stations)
 
 
@@ -97,5 +97,5 @@ def trailing_series(spark: SparkSession, source_dir: str, location: str | None =
 
 def scored_polls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every poll scored against its nearest station, in batch (the stream's result, lazily)."""
-    stations = live.stations_with_coordinates(history(spark, source_dir))
+    stations = live.stations_with_coordinates(served_history(spark, source_dir))
     return live.score_polls(read_table(spark, source_dir, "weather_polls"), stations)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import live, logs
-from thermoscope.plans.history_jobs import history
+from thermoscope.plans.history_jobs import served_history
 from thermoscope.plans.log_jobs import records as batch_records
 from thermoscope.storage import run_dir
 from thermoscope.streaming import live as live_stream
@@ -36,7 +36,7 @@ def _await(queries) -> None:
 def store_stations(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
     """Write the station baseline once and return the stored copy for stream joins."""
     path = f"{base}/stations"
-    live.stations_with_coordinates(history(spark, source_dir)).write.mode("overwrite").parquet(path)
+    live.stations_with_coordinates(served_history(spark, source_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
