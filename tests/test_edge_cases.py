@@ -218,7 +218,9 @@ def test_latency_quantiles_interpolate(spark):
     approx = {r["window_start"].minute: r for r in logs.latency_approx(recs).collect()}
     assert exact[0]["avg_duration_ms"] == 260.0 and math.isclose(exact[0]["p95_duration_ms"], 968.0)
     assert math.isclose(approx[0]["p95_duration_ms"], 968.0)
-    assert math.isclose(approx[5]["p95_duration_ms"], exact[5]["p95_duration_ms"], rel_tol=1e-9)
+    # 1000 values 1..1000: the exact 0.94 and 0.96 quantiles are 939.06 and 959.04.
+    assert 939.06 <= approx[5]["p95_duration_ms"] <= 959.04
+    assert approx[5]["n"] == 1000 and approx[5]["avg_duration_ms"] == 500.5
 
 
 def _lines(spark, lines, path="/var/log/climate/h1/api.log"):

@@ -242,7 +242,7 @@ def latency(records: DataFrame, window: str = "5 minutes", q: float = 0.95, serv
 
 
 def latency_approx(records: DataFrame, window: str = "5 minutes", q: float = 0.95, service: str | None = None,
-                   grid: int = 2000, accuracy: int = 100000) -> DataFrame:
+                   grid: int = 400, accuracy: int = 10000) -> DataFrame:
     """Mean and an approximate interpolated q-quantile per window from a bounded sketch.
 
     ``percentile_approx`` returns order statistics at ``grid + 1`` evenly spaced ranks;
@@ -252,7 +252,8 @@ def latency_approx(records: DataFrame, window: str = "5 minutes", q: float = 0.9
     quantile; above that the rank error stays near ``n / grid``. Memory per window is
     the sketch, never the window's values.
     """
-    levels = [j / grid for j in range(grid + 1)]
+    # One SQL literal array (a single expression, folded at analysis) instead of grid + 1 columns.
+    levels = F.expr("array(" + ", ".join(f"{j}D / {int(grid)}" for j in range(int(grid) + 1)) + ")")
     agg = (_by_service(records, service).where(F.col("duration_ms").isNotNull())
            .groupBy(_window(window))
            .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_ms").alias("avg_duration_ms"),
