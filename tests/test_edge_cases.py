@@ -282,3 +282,31 @@ def test_polls_scoring_keeps_repeats_and_missing_coordinates(spark):
     assert all(r["City"] == "A" and r["anomaly_status"] == "Exceptionally Hot" for r in p)
     q = [r for r in out if r["location_name"] == "q"][0]
     assert q["City"] is None and q["timestamp"] is None and q["is_anomaly"] is False
+
+
+def test_generated_names_use_plain_decimals(spark):
+    df = spark.createDataFrame([(None, 0.0001, -0.0005), (None, 48.8566, 2.3522), (None, 0.0, -0.0), ("X", 1.0, 2.0)],
+                               "name string, lat double, lon double")
+    got = [r[0] for r in df.select(C.point_name("name", "lat", "lon")).collect()]
+    assert got == ["Lat0.0001_Lon-0.0005", "Lat48.8566_Lon2.3522", "Lat0.0_Lon-0.0", "X"]
+
+
+def test_decode_newline_joined_poll_batches(spark):
+    # Made-up poll batch for the test: two polls, a blank line and a cut-off line.
+    batch = "\n".join([
+        json.dumps({"timestamp": "2026-01-05T09:00:00.000000", "poll_time": "2026-01-05T09:01:00Z",
+                    "location_name": "A", "latitude": 1.0, "longitude": 2.0, "temperature_celsius": 3.5}),
+        "",
+        json.dumps({"timestamp": "2026-01-05T09:00:00.000000", "location_name": "B", "latitude": 4.0,
+                    "longitude": 5.0, "wind_u": 1.0}),
+        '{"timestamp": "2026-01-05T09:00:00.000000", "location_na',
+    ])
+    polls = live.decode_poll_batches(spark.createDataFrame([(batch,)], "value string")).collect()
+    assert [(p["location_name"], p["temperature_celsius"], p["wind_u"]) for p in polls] == [("A", 3.5, None), ("B", None, 1.0)]
+
+
+def test_missing_history_is_empty_only_when_allowed(spark, tmp_path):
+    missing = str(tmp_path / "nothing-here")
+    assert history.read_history(spark, missing, missing_ok=True).count() == 0
+    with pytest.raises(Exception):
+        history.read_history(spark, missing).collect()

@@ -113,11 +113,22 @@ def wind_direction(u: Column | str, v: Column | str) -> Column:
     return F.pmod(F.lit(270.0) - F.degrees(F.atan2(v, u)), F.lit(360.0))
 
 
+def decimal_text(x: Column | str) -> Column:
+    """Shortest round-trip decimal text of a double in plain notation (``48.8566``, ``0.0``, ``0.0001``).
+
+    Spark writes magnitudes below 0.001 in scientific notation (``1.0E-4``); those are
+    rendered through a decimal instead, dropping the trailing zeros.
+    """
+    x = _col(x)
+    small = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.when((x != 0) & (F.abs(x) < 0.001), small).otherwise(x.cast("string"))
+
+
 def point_name(name: Column | str, lat: Column | str, lon: Column | str) -> Column:
     """The name, or ``Lat{lat}_Lon{lon}`` with shortest round-trip decimals when null."""
     return F.coalesce(
         _col(name),
-        F.concat(F.lit("Lat"), _col(lat).cast("string"), F.lit("_Lon"), _col(lon).cast("string")),
+        F.concat(F.lit("Lat"), decimal_text(lat), F.lit("_Lon"), decimal_text(lon)),
     )
 
 

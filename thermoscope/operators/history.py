@@ -152,8 +152,16 @@ def write_history(history: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("Country").parquet(path))
 
 
-def read_history(spark, path: str) -> DataFrame:
-    """Stored history; the ``Country`` partition column is read as text whatever the names look like."""
+def read_history(spark, path: str, missing_ok: bool = False) -> DataFrame:
+    """Stored history; the ``Country`` partition column is read as text whatever the names look like.
+
+    A missing path raises, unless ``missing_ok``, which gives an empty table of the
+    history schema instead.
+    """
+    if missing_ok:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+            return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 

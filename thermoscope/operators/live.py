@@ -24,6 +24,7 @@ from thermoscope.functions.columns import (
     wind_speed,
 )
 from thermoscope.operators.history import station_baseline
+from thermoscope.sources.tables import WEATHER_POLLS_SCHEMA
 from thermoscope.operators.nearest import nearest_match, require_any
 
 # Forecast body: epoch-millisecond steps and one array per measure (surface level).
@@ -189,6 +190,20 @@ def nearest_station(points: DataFrame, stations: DataFrame, materialize: bool =
     return require_any(out, stations)
 
 
+def decode_poll_batches(batches: DataFrame, column: str = "value") -> DataFrame:
+    """Poll records from text holding newline-joined JSON objects, one poll each.
+
+    Each line is parsed against the poll schema; blank lines are skipped and a line
+    that is not a JSON object yields no poll.
+    """
+    line = F.explode(F.split(F.col(column), "\n")).alias("_line")
+    lines = batches.select(line).where(F.trim("_line") != "")
+    schema = T.StructType(WEATHER_POLLS_SCHEMA.fields + [T.StructField("_bad", T.StringType())])
+    parsed = lines.select(F.from_json("_line", schema, {"columnNameOfCorruptRecord": "_bad"}).alias("p"))
+    return parsed.where(F.col("p").isNotNull() & F.col("p._bad").isNull()).select(
+        *[F.col(f"p.{f.name}").alias(f.name) for f in WEATHER_POLLS_SCHEMA.fields])
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Polls with ``poll_time`` parsed to a UTC instant (``poll_ts``)."""
     return polls.withColumn("poll_ts", parse_iso_utc("poll_time"))
