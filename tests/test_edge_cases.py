@@ -310,3 +310,23 @@ def test_missing_history_is_empty_only_when_allowed(spark, tmp_path):
     assert history.read_history(spark, missing, missing_ok=True).count() == 0
     with pytest.raises(Exception):
         history.read_history(spark, missing).collect()
+
+
+def test_silence_equals_brute_force_on_random_times(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for service in ("api", "etl", None):
+        t = 0.0
+        for _ in range(300):
+            t += rng.choice([0.0, 1.0, 30.0, 119.0, 120.0, 121.0, 500.0, rng.uniform(0, 400)])
+            rows.append((service, base + dt.timedelta(seconds=t)))
+    recs = spark.createDataFrame(rows, "service string, ts timestamp")
+    got = sorted(((r["service"] or ""), r["last_seen"], r["next_seen"]) for r in logs.silence(recs, 120.0).collect())
+    want = []
+    for service in ("api", "etl", None):
+        times = sorted({t for s, t in rows if s == service})
+        for a, b in zip(times, times[1:]):
+            if (b - a).total_seconds() > 120.0:
+                want.append(((service or ""), a, b))
+    assert got == sorted(want)

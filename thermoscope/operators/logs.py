@@ -297,24 +297,25 @@ def alerts(records: DataFrame, error_ratio_threshold: float = 0.05, critical_min
     return ratio.unionByName(crit).unionByName(traffic)
 
 
-def silence(records: DataFrame, gap_seconds: float = 120.0, bucket: str = "1 hour") -> DataFrame:
+def silence(records: DataFrame, gap_seconds: float = 120.0) -> DataFrame:
     """Gaps longer than ``gap_seconds`` between consecutive records of each service.
 
-    Two levels keep every task bounded: gaps inside a time bucket come from a window
-    partitioned by ``(service, bucket)``; gaps across buckets come from each bucket's
-    first and last instants, one row per non-empty bucket, ordered per service.
+    Time is cut into buckets ``gap_seconds`` long. Two records in one bucket are less
+    than the gap apart, so a qualifying gap always runs from the last record of one
+    non-empty bucket to the first record of the next. Only each bucket's first and
+    last instants are kept (a map-side combined aggregate), and one ordered pass over
+    a service's non-empty buckets finds the gaps: its size depends on the time span,
+    not on how many records a busy service writes.
     """
-    moments = records.select("service", "ts").where(F.col("ts").isNotNull()).distinct()
-    b = F.window("ts", bucket).start
-    moments = moments.withColumn("_bucket", b)
-    w_in = Window.partitionBy("service", "_bucket").orderBy("ts")
-    inner = moments.select("service", F.lag("ts").over(w_in).alias("last_seen"), F.col("ts").alias("next_seen"))
-    edges = moments.groupBy("service", "_bucket").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
-    w_b = Window.partitionBy("service").orderBy("_bucket")
-    across = edges.select("service", F.lag("_last").over(w_b).alias("last_seen"), F.col("_first").alias("next_seen"))
-    gaps = inner.unionByName(across).where(F.col("last_seen").isNotNull())
-    secs = F.unix_micros("next_seen") - F.unix_micros("last_seen")
-    return (gaps.select("service", "last_seen", "next_seen", (secs / 1e6).alias("silent_seconds"))
+    bucket_us = int(gap_seconds * 1_000_000)
+    edges = (records.where(F.col("ts").isNotNull())
+             .groupBy("service", F.floor(F.unix_micros("ts") / F.lit(bucket_us)).alias("_bucket"))
+             .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last")))
+    w = Window.partitionBy("service").orderBy("_bucket")
+    gaps = edges.select("service", F.lag("_last").over(w).alias("last_seen"), F.col("_first").alias("next_seen"))
+    secs = (F.unix_micros("next_seen") - F.unix_micros("last_seen")) / 1e6
+    return (gaps.where(F.col("last_seen").isNotNull())
+            .select("service", "last_seen", "next_seen", secs.alias("silent_seconds"))
             .where(F.col("silent_seconds") > gap_seconds))
 
 
