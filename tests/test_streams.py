@@ -96,3 +96,19 @@ def test_log_counts_stream_over_pieces_equals_batch(spark, sf0001):
     batch = logs.log_counts(logs.log_records(read_table(spark, sf0001, "service_logs")), "5 minutes", "level")
     final = log_stream.close_open_windows(emitted, batch, log_stream.final_watermark(last))
     assert_same(rows_of_spark(final), rows_of_spark(batch), final.columns)
+
+
+def test_replayed_batch_is_written_once(spark, sf0001, tmp_path):
+    stations_path = str(tmp_path / "stations")
+    live.stations_with_coordinates(history(spark, sf0001)).write.parquet(stations_path)
+    stations = spark.read.parquet(stations_path)
+    polls = read_table(spark, sf0001, "weather_polls")
+    first, second = polls.randomSplit([0.5, 0.5], seed=3)
+    out, counts = str(tmp_path / "out"), str(tmp_path / "counts")
+    live_stream.write_scored_batch(first, 0, stations, out, counts)
+    live_stream.write_scored_batch(second, 1, stations, out, counts)
+    live_stream.write_scored_batch(second, 1, stations, out, counts)
+    live_stream.write_scored_batch(polls.limit(0), 2, stations, out, counts)
+    assert live_stream.read_live_history(spark, out).count() == polls.count()
+    per_batch = {r["batch_id"]: r["scored"] for r in spark.read.parquet(counts).collect()}
+    assert sum(per_batch.values()) == polls.count() and set(per_batch) == {0, 1}

@@ -45,22 +45,32 @@ def start_live_scoring(
     polls = stream_table(spark, polls_path, "weather_polls", max_files_per_trigger)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        scored = score_polls(batch, stations, threshold, materialize=False).withColumn("batch_id", F.lit(batch_id))
-        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Country", "batch_id").parquet(output))
-        if counts_output is not None:
-            written = batch.sparkSession.read.parquet(output).where(F.col("batch_id") == batch_id)
-            counts = written.agg(F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous"))
-            (counts.withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(counts_output))
+        write_scored_batch(batch, batch_id, stations, output, counts_output, threshold)
 
     writer = polls.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def write_scored_batch(batch: DataFrame, batch_id: int, stations: DataFrame, output: str,
+                       counts_output: str | None = None, threshold: float = 2.0) -> None:
+    """Score one micro-batch and write it idempotently under ``batch_id=<id>`` folders.
+
+    Writing the same batch again (a replay after a failure) replaces that batch's
+    folders, so the table holds every poll exactly once. Empty batches write nothing.
+    """
+    if batch.isEmpty():
+        return
+    scored = score_polls(batch, stations, threshold, materialize=False).withColumn("batch_id", F.lit(batch_id))
+    (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("Country", "batch_id").parquet(output))
+    if counts_output is not None:
+        written = batch.sparkSession.read.parquet(output).where(F.col("batch_id") == batch_id)
+        counts = written.agg(F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous"))
+        (counts.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(counts_output))
+
+
 def read_live_history(spark: SparkSession, path: str) -> DataFrame:
     """The live history table with its contract columns (partition folders recovered)."""
     return spark.read.parquet(path).select(*LIVE_HISTORY_COLUMNS)
