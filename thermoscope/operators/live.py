@@ -24,6 +24,7 @@ from thermoscope.functions.columns import (
     wind_speed,
 )
 from thermoscope.operators.history import station_baseline
+from thermoscope.operators.joins import join_small
 from thermoscope.sources.tables import WEATHER_POLLS_SCHEMA
 from thermoscope.operators.nearest import nearest_match, require_any
 
@@ -213,7 +214,10 @@ def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0,
                 materialize: bool = True) -> DataFrame:
     """Live-history rows: each poll (repeats kept) scored against its nearest station.
 
-    Pass ``materialize=False`` when ``stations`` is already a stored table.
+    Matching runs once per distinct coordinate; the matches (one row per location)
+    are joined back to the polls by a size-checked broadcast, so the poll table is
+    never shuffled for it. Pass ``materialize=False`` when ``stations`` is already a
+    stored table.
     """
     stations = _stored(stations, materialize)
     parsed = parse_polls(polls)
@@ -223,7 +227,7 @@ def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0,
         tie_keys=["City", "Country", "latitude_numeric", "longitude_numeric"],
         carry=["mean_temperature", "stddev_temperature"])
     m = F.col("match")
-    out = parsed.join(matches, on=["latitude", "longitude"], how="left").select(
+    out = join_small(parsed, matches, on=["latitude", "longitude"], how="left").select(
         utc_date("poll_ts").alias("date"),
         m.City.alias("City"), m.Country.alias("Country"),
         F.col("latitude").alias("latitude_numeric"), F.col("longitude").alias("longitude_numeric"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.functions.columns import COLD, HOT, score_columns
 from thermoscope.operators.history import clean_monthly
+from thermoscope.operators.joins import join_small
 
 MONTH_KEYS = ["City", "Country", "month"]
 
@@ -17,7 +18,9 @@ def monthly_anomalies(monthly: DataFrame, threshold: float = 2.0) -> DataFrame:
     ``month_mean`` and ``month_stddev`` are the mean and sample stddev over the valid
     rows of the same non-null ``(City, Country)`` and calendar month; both are null for
     a null key or a one-row group. The statistics are a map-side combined aggregate
-    joined back, so a large city never lands whole in one task.
+    (one row per city and month), stored and broadcast when their size is proven
+    small, so the monthly rows are scored where they are read and a large city never
+    lands whole in one task.
     """
     clean = clean_monthly(monthly)
     stats = (
@@ -29,7 +32,7 @@ def monthly_anomalies(monthly: DataFrame, threshold: float = 2.0) -> DataFrame:
         .select(*MONTH_KEYS, F.when(F.col("_n") > 1, F.col("_mean")).alias("month_mean"), "month_stddev")
     )
     return (
-        clean.join(stats, on=MONTH_KEYS, how="left")
+        join_small(clean, stats, on=MONTH_KEYS, how="left")
         .select(
             "year", "month", "City", "Country", "AverageTemperature", "month_mean", "month_stddev",
             *score_columns("AverageTemperature", "month_mean", "month_stddev", threshold),
