@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import history as h
 from thermoscope.operators import monthly, reports, trends
-from thermoscope.sources.tables import read_table, table_path
+from thermoscope.sources.tables import read_station_months_csv, read_table, table_path
 from thermoscope.storage import run_dir, shared_dir
 
 _stored_lock = threading.Lock()
@@ -68,6 +68,12 @@ def history_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return h.read_history(spark, store_history(spark, source_dir))
 
 
+def history_build_from_csv(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
+    """The batch job over the raw headed CSV export (files, folder or glob); stores at ``output``."""
+    h.write_history(h.build_history(read_station_months_csv(spark, csv_path)), output)
+    return h.read_history(spark, output)
+
+
 def station_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     return h.station_baseline(served_history(spark, source_dir))
 

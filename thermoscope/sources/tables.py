@@ -69,8 +69,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_station_months_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV export with every column kept as nullable text (no inference pass)."""
+    """Headed CSV export with every column kept as nullable text (no inference pass).
+
+    Surrounding spaces are kept: station names compare exactly, trailing space included.
+    """
     return (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").schema(STATION_MONTHS_SCHEMA).csv(path))
 
 
