@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -11,7 +13,7 @@ from thermoscope.plans import log_jobs
 QUERIES = [
     "log_ingest", "log_field_filter", "trace_lookup", "slow_requests", "user_audit", "log_text_search",
     "log_tail", "log_counts", "log_rate", "log_error_ratio", "log_top_errors", "log_latency",
-    "log_latency_approx", "log_period_offset", "log_alerts", "log_silence", "log_format",
+    "log_period_offset", "log_alerts", "log_silence", "log_format",
     "log_distinct_series", "log_label_values", "log_retention",
 ]
 
@@ -23,3 +25,25 @@ def test_matches_sql(spark, sf001, name):
     want = rows_of_duck(duck(sf001), sql_for(name))
     assert got, f"{name} returned no rows"
     assert_same(got, want, df.columns)
+
+
+BAND_SQL = """
+WITH lines AS ({records})
+SELECT window_start, n, avg_duration_ms, q94, q96 FROM (
+    SELECT make_timestamp(CAST(floor(epoch_us(ts) / 300000000) * 300000000 AS BIGINT)) AS window_start,
+           count(*) AS n, avg(duration_ms) AS avg_duration_ms,
+           quantile_cont(duration_ms, 0.94) AS q94, quantile_cont(duration_ms, 0.96) AS q96
+    FROM lines WHERE duration_ms IS NOT NULL GROUP BY 1)
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_latency_stays_in_band(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r["window_start"]: r for r in log_jobs.log_latency_approx(spark, folder).collect()}
+    band = duck(folder).execute(BAND_SQL.format(records=sql_for("records"))).fetchall()
+    assert len(got) == len(band)
+    for start, n, avg, q94, q96 in band:
+        row = got[start]
+        assert row["n"] == n and abs(row["avg_duration_ms"] - avg) <= 1e-9 * max(1.0, abs(avg))
+        assert q94 - 1e-9 <= row["p95_duration_ms"] <= q96 + 1e-9
