@@ -1,0 +1 @@
+"""Climate and weather analytics on Spark: history scoring, warming trends, live scoring, log analytics."""
