@@ -10,7 +10,8 @@ compared with the stations of a neighbourhood sized to its nearest distance.
 
 The finest cell is sized from the station count (about one station per cell on
 average), so most points resolve at the first level, and each coarser level is
-eight times wider. Points are deduplicated on their coordinates before matching (many
+eight times wider. Levels run one at a time with their matches checkpointed, and
+matching stops as soon as no point is left unresolved. Points are deduplicated on their coordinates before matching (many
 readings share a location) and the match is joined back on the coordinates, so
 repeated readings of a busy location cost one match. Candidate selection is an
 aggregate ``min`` over a struct of (distance, tie-break keys, carried columns):
@@ -75,9 +76,10 @@ def nearest_match(
     are broken by ``tie_keys`` ascending.
 
     ``stations`` should be a stored or checkpointed table: every level reads it. With
-    ``materialize`` the distinct points are checkpointed to the session's shared
-    folder first, so the levels do not re-derive them. ``cells`` defaults to
-    :func:`cell_ladder` of the station count.
+    ``materialize`` the distinct points and each level's matches are checkpointed to
+    the session's shared folder and the levels run one after another, stopping as
+    soon as every point is resolved (usually after the first); without it the levels
+    form one lazy plan. ``cells`` defaults to :func:`cell_ladder` of the station count.
 
     Each level is one join and one aggregate: the aggregate keeps every probed point,
     resolved ones leave through one filter and the rest go on through another, so no
@@ -126,9 +128,13 @@ def nearest_match(
             probe = probe.withColumn(f"_c{i}", F.explode(F.array(home - 1, home, home + 1)))
         best = (probe.join(st_c, on=cell_cols, how="left")
                 .groupBy(*point_cols).agg(F.min(candidate).alias("match")))
+        if materialize:
+            best = best.checkpoint(eager=True)
         done = F.col("match.distance") <= size
         resolved_levels.append(best.where(done))
         remaining = best.where(~F.coalesce(done, F.lit(False))).select(*point_cols)
+        if materialize and remaining.isEmpty():
+            break
 
     matched = resolved_levels[0]
     for level in resolved_levels[1:]:
