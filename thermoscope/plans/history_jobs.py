@@ -47,7 +47,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
@@ -57,7 +57,7 @@ def served_history(spark: SparkSession, source_dir: str) -> DataFrame:
     key = (shared_dir(spark), input_fingerprint(spark, table_path(source_dir, "station_months")))
     with _stored_lock:
         path = _stored_paths.get(key)
-        if path is None or not _exists(spark, f"{path}/_SUCCESS"):
+        if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
             path = store_history(spark, source_dir)
             _stored_paths[key] = path
     return h.read_history(spark, path)

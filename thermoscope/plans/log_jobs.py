@@ -1,7 +1,9 @@
 """Runnable log jobs: each takes a session and the folder holding ``service_logs``.
 
 :func:`log_ingest` is the ingestion job (parse, quarantine, store by UTC day); the
-other jobs are queries over the parsed records. Parameters default to what the
+other jobs are queries over the stored records, as dashboards read them:
+:func:`records` ingests once per input snapshot (the input files' sizes and
+modification times) and reuses the stored records while the input is unchanged. Parameters default to what the
 dashboards ask for; jobs that need one subject (a trace, a user) take it as an
 argument, and pick a busy one from the data when none is given.
 """
@@ -9,20 +11,36 @@ argument, and pick a busy one from the data when none is given.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators import logs
-from thermoscope.sources.tables import read_table
-from thermoscope.storage import run_dir
+from thermoscope.plans.history_jobs import input_fingerprint, path_exists
+from thermoscope.sources.tables import read_table, table_path
+from thermoscope.storage import run_dir, shared_dir
 
+_stored_lock = threading.Lock()
+_stored_paths: dict[tuple, str] = {}
 
-def records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed, de-duplicated records with ``timestamp_text`` (lazy)."""
+
+def parsed_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed, de-duplicated records with ``timestamp_text``, straight from the raw lines (lazy)."""
     return logs.log_records(read_table(spark, source_dir, "service_logs"))
 
 
+def records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored records for the current input, ingested on first use and then reused."""
+    key = (shared_dir(spark), input_fingerprint(spark, table_path(source_dir, "service_logs")))
+    with _stored_lock:
+        base = _stored_paths.get(key)
+        if base is None or not path_exists(spark, f"{base}/records/_SUCCESS"):
+            base = store_records(spark, source_dir)
+            _stored_paths[key] = base
+    return logs.read_records(spark, f"{base}/records")
+
+
 def store_records(spark: SparkSession, source_dir: str, path: str | None = None) -> str:
     """Write records partitioned by UTC event day and bad lines aside; returns the base path."""
     base = path or run_dir(spark, "logs")

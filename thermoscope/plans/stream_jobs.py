@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import live, logs
 from thermoscope.plans.history_jobs import served_history
-from thermoscope.plans.log_jobs import records as batch_records
+from thermoscope.plans.log_jobs import parsed_records as batch_records
 from thermoscope.storage import run_dir
 from thermoscope.streaming import live as live_stream
 from thermoscope.streaming import logs as log_stream
