@@ -47,3 +47,13 @@ def test_approximate_latency_stays_in_band(spark, scale):
         row = got[start]
         assert row["n"] == n and abs(row["avg_duration_ms"] - avg) <= 1e-9 * max(1.0, abs(avg))
         assert q94 - 1e-9 <= row["p95_duration_ms"] <= q96 + 1e-9
+
+
+def test_every_distinct_line_is_a_record_or_quarantined(spark, sf001):
+    from thermoscope.operators import logs
+    from thermoscope.sources.tables import read_table
+    lines = read_table(spark, sf001, "service_logs")
+    distinct = lines.dropDuplicates(["path", "line"])
+    good = logs.log_records(lines).count()
+    bad = logs.quarantined_lines(distinct).count()
+    assert good + bad == distinct.count() and bad > 0

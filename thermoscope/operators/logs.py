@@ -89,8 +89,17 @@ def log_records(lines: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not records, with their file and the reason."""
-    return parse_log_lines(lines).where(F.col("reason").isNotNull()).select("file", "raw", "reason")
+    """Lines that are not records, with their file and the reason.
+
+    One untyped parse decides it (an object, and a valid ``timestamp`` text), so the
+    typed decoding of the good lines is not repeated here.
+    """
+    obj = F.from_json("line", "map<string,string>")
+    parsed = lines.select(F.col("path").alias("file"), F.col("line").alias("raw"), obj.alias("_m"))
+    reason = (F.when(F.col("_m").isNull(), F.lit("not a JSON object"))
+              .when(parse_rfc3339(F.try_element_at("_m", F.lit("timestamp"))).isNull(),
+                    F.lit("missing or invalid timestamp")))
+    return parsed.select("file", "raw", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def records_only(records: DataFrame) -> DataFrame:
