@@ -55,3 +55,16 @@ def test_snapshot_plan_has_no_cartesian(spark, sf0001):
     text = plan_text(live_jobs.snapshot(spark, sf0001))
     for op in FORBIDDEN:
         assert op not in text
+
+
+def test_history_scans_and_shuffles_the_raw_export_once(spark, sf0001):
+    df = history_jobs.history(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
+
+
+def test_poll_matches_are_broadcast_to_the_polls(spark, sf0001):
+    df = live_jobs.scored_polls(spark, sf0001)
+    assert "BroadcastHashJoin" in plan_text(df)
