@@ -259,6 +259,7 @@ def test_silence_spans_bucket_edges(spark):
 
 
 def test_field_filter_absent_field_is_empty_text(spark):
+    # Made-up log lines for the test.
     lines = [json.dumps({"timestamp": "2026-01-01T00:00:00Z", "service": "s", "user": "u1", "limit": 50}),
              json.dumps({"timestamp": "2026-01-01T00:00:00Z", "service": "s"})]
     recs = logs.log_records(_lines(spark, lines))
@@ -269,6 +270,7 @@ def test_field_filter_absent_field_is_empty_text(spark):
 
 
 def test_polls_scoring_keeps_repeats_and_missing_coordinates(spark):
+    # Made-up station and polls for the test, including a repeated poll and one without coordinates.
     stations = spark.createDataFrame([("A", "K", 10.0, 10.0, 20.0, 2.0)],
                                      "City string, Country string, latitude_numeric double, longitude_numeric double, "
                                      "mean_temperature double, stddev_temperature double")
