@@ -26,11 +26,18 @@ WINDOW_COLUMNS = ["window_start", "window_end"]
 
 def stream_records(spark: SparkSession, lines_path: str, lateness: str = "30 minutes",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming log records with a watermark; a line repeated in one file counts once."""
+    """Streaming log records with a watermark; a line repeated in one file counts once.
+
+    The de-duplication state keys on the file, the event time and a SHA-256 digest of
+    the line, so it holds 64 characters per line instead of lines that can run to
+    kilobytes, and is dropped once the watermark passes.
+    """
     lines = stream_table(spark, lines_path, "service_logs", max_files_per_trigger)
     return (parse_log_lines(lines).where(F.col("reason").isNull())
+            .withColumn("_digest", F.sha2("raw", 256))
             .withWatermark("ts", lateness)
-            .dropDuplicates(["file", "raw", "ts"]))
+            .dropDuplicates(["file", "_digest", "ts"])
+            .drop("_digest"))
 
 
 def _windows(size: str):
