@@ -112,3 +112,28 @@ def test_replayed_batch_is_written_once(spark, sf0001, tmp_path):
     assert live_stream.read_live_history(spark, out).count() == polls.count()
     per_batch = {r["batch_id"]: r["scored"] for r in spark.read.parquet(counts).collect()}
     assert sum(per_batch.values()) == polls.count() and set(per_batch) == {0, 1}
+
+
+def test_log_alerts_stream_over_pieces_fires_each_window_once(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="alert-pieces-")
+    landing = os.path.join(scratch, "landing")
+    pieces = _land_in_pieces(spark, sf0001, "service_logs", 4, os.path.join(scratch, "pieces"))
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    queries = []
+    for i, piece in enumerate(pieces):
+        for name in os.listdir(piece):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(piece, name), os.path.join(landing, f"{i:03d}-{name}"))
+        queries = log_stream.start_log_alerts(spark, landing, out, ck, trigger={"availableNow": True})
+        for q in queries:
+            q.awaitTermination()
+    batch = logs.alerts(logs.log_records(read_table(spark, sf0001, "service_logs")))
+    five = spark.read.parquet(os.path.join(out, "five_minute"))
+    one = spark.read.parquet(os.path.join(out, "one_minute"))
+    emitted = five.unionByName(one)
+    assert emitted.groupBy("rule", "service", "window_start").count().where("count > 1").count() == 0
+    final = log_stream.close_open_windows(five, batch.where("rule != 'traffic'"),
+                                          log_stream.final_watermark(queries[0])).unionByName(
+        log_stream.close_open_windows(one, batch.where("rule = 'traffic'"), log_stream.final_watermark(queries[1])))
+    assert_same(rows_of_spark(final), rows_of_spark(batch), final.columns)
