@@ -55,7 +55,7 @@ def clean_monthly(monthly: DataFrame) -> DataFrame:
     temperature = F.col("AverageTemperature").try_cast("double")
     dt = F.col("dt")
     # The shape test keeps the cast strict (exactly yyyy-MM-dd) and is cheaper than a
-    # pattern-based parse, which would run once per reference to the date.
+    # pattern-based parse, which would run once per use of the date.
     shaped = (F.length(dt) == 10) & (F.substring(dt, 5, 1) == "-") & (F.substring(dt, 8, 1) == "-")
     date = F.when(shaped, dt.try_cast("date"))
     return (

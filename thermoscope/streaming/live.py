@@ -72,7 +72,7 @@ def write_scored_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out
 
 
 def read_live_history(spark: SparkSession, path: str) -> DataFrame:
-    """The live history table with its contract columns (partition folders recovered)."""
+    """The live history table with its published columns (partition folders recovered)."""
     return spark.read.parquet(path).select(*LIVE_HISTORY_COLUMNS)
 
 
