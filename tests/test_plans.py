@@ -68,3 +68,9 @@ def test_history_scans_and_shuffles_the_raw_export_once(spark, sf0001):
 def test_poll_matches_are_broadcast_to_the_polls(spark, sf0001):
     df = live_jobs.scored_polls(spark, sf0001)
     assert "BroadcastHashJoin" in plan_text(df)
+
+
+def test_log_tail_over_stored_records_reads_only_its_days(spark, sf0001):
+    text = plan_text(log_jobs.log_tail(spark, sf0001))
+    assert re.search(r"PartitionFilters: \[isnotnull\(date#\d+\), \(date#\d+ >= 2026-01-18\), \(date#\d+ <= 2026-01-19\)\]",
+                     text), text[:3000]

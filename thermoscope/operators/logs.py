@@ -118,6 +118,13 @@ def field_text(name: str) -> Column:
     return F.coalesce(value, F.lit(""))
 
 
+def _within_days(records: DataFrame, start: Column, end: Column) -> DataFrame:
+    """On stored records (partitioned by UTC ``date``), skip day folders outside ``[start, end]``."""
+    if "date" not in records.columns:
+        return records
+    return records.where((F.col("date") >= utc_date(start)) & (F.col("date") <= utc_date(end)))
+
+
 def _by_service(records: DataFrame, service: str | None) -> DataFrame:
     return records if service is None else records.where(F.col("service") == service)
 
@@ -164,7 +171,8 @@ def slow_requests(records: DataFrame, threshold_ms: float = 1000.0) -> DataFrame
 def user_audit(records: DataFrame, user: str, as_of: str = "2026-02-01T00:00:00Z", hours: int = 24) -> DataFrame:
     end = F.lit(as_of).cast("timestamp")
     start = end - F.make_dt_interval(F.lit(0), F.lit(hours))
-    return (records.where((F.col("user") == user) & (F.col("ts") >= start) & (F.col("ts") <= end))
+    return (_within_days(records, start, end)
+            .where((F.col("user") == user) & (F.col("ts") >= start) & (F.col("ts") <= end))
             .select("ts", "service", "level", "message", "method", "request_path", "status_code", "trace_id")
             .orderBy("ts"))
 
@@ -185,7 +193,8 @@ def text_search(records: DataFrame, contains: list[str] = (), excludes: list[str
 def log_tail(records: DataFrame, service: str, start: str, end: str, limit: int = 100) -> DataFrame:
     """The newest ``limit`` records of a service in ``[start, end)``; ties by raw line."""
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return (records.where((F.col("service") == service) & (F.col("ts") >= lo) & (F.col("ts") < hi))
+    return (_within_days(records, lo, hi)
+            .where((F.col("service") == service) & (F.col("ts") >= lo) & (F.col("ts") < hi))
             .orderBy(F.col("ts").desc(), F.col("raw").asc()).limit(limit))
 
 
@@ -357,6 +366,8 @@ def label_values(records: DataFrame, field: str, service: str | None = None) ->
 def retention(records: DataFrame, as_of: str = "2026-02-01T00:00:00Z", hours: int = 168) -> DataFrame:
     """Records with ``ts >= as_of - hours``."""
     start = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(hours))
+    if "date" in records.columns:
+        records = records.where(F.col("date") >= utc_date(start))
     return records.where(F.col("ts") >= start)
 
 
@@ -373,5 +384,8 @@ def write_records(records: DataFrame, path: str) -> None:
 
 
 def read_records(spark, path: str) -> DataFrame:
-    """Stored records (with ``timestamp_text``); the ``date`` partition column is dropped."""
-    return spark.read.parquet(path).drop("date")
+    """Stored records (with ``timestamp_text`` and the UTC ``date`` partition column).
+
+    Time-range queries use ``date`` to skip whole day folders.
+    """
+    return spark.read.option("basePath", path).parquet(path)
