@@ -48,3 +48,18 @@ def test_cell_ladder_spans_the_globe():
             ladder = cell_ladder(n, metric)
             assert ladder[-1] > span
             assert all(b == a * 8 for a, b in zip(ladder, ladder[1:]))
+
+
+def test_served_history_rebuilds_when_the_input_changes(spark, sf0001, tmp_path):
+    from thermoscope.plans import history_jobs
+    folder = str(tmp_path / "tables")
+    monthly = read_table(spark, sf0001, "station_months")
+    monthly.write.parquet(f"{folder}/station_months.parquet")
+    first = history_jobs.served_history(spark, folder)
+    again = history_jobs.served_history(spark, folder)
+    assert first.inputFiles() == again.inputFiles()
+    before = first.count()
+    monthly.where("Country != 'Kaldora'").write.mode("overwrite").parquet(f"{folder}/station_months.parquet")
+    changed = history_jobs.served_history(spark, folder)
+    assert changed.inputFiles() != first.inputFiles()
+    assert changed.where("Country = 'Kaldora'").count() == 0 and changed.count() < before
