@@ -75,46 +75,57 @@ def history_build_from_csv(spark: SparkSession, csv_path: str, output: str) -> D
 
 
 def station_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station: mean and sample spread of its yearly temperatures (single-year stations left out)."""
     return h.station_baseline(served_history(spark, source_dir))
 
 
 def monthly_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every valid monthly reading scored against its city's history for the same calendar month."""
     return monthly.monthly_anomalies(read_table(spark, source_dir, "station_months"))
 
 
 def anomaly_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city-year: how many months were anomalous, hot and cold counts, z range."""
     return monthly.anomaly_year_summary(monthly_anomalies(spark, source_dir))
 
 
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: history records, distinct (City, Country) pairs, distinct years, records per city."""
     return reports.dataset_summary(served_history(spark, source_dir))
 
 
 def anomaly_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-years per anomaly label."""
     return reports.anomaly_distribution(served_history(spark, source_dir))
 
 
 def hottest_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten hot anomalies with the highest z-score."""
     return reports.hottest_years(served_history(spark, source_dir))
 
 
 def coldest_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten cold anomalies with the lowest z-score."""
     return reports.coldest_years(served_history(spark, source_dir))
 
 
 def top_anomalies(spark: SparkSession, source_dir: str, label: str | None = None, limit: int = 100) -> DataFrame:
+    """The most extreme anomalies (largest |z|), optionally of one label."""
     return reports.top_anomalies(served_history(spark, source_dir), label, limit)
 
 
 def city_stats(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
+    """Per (City, Country): records, rounded temperature range, year range, anomalies, overall total."""
     return reports.city_stats(served_history(spark, source_dir), city)
 
 
 def history_lookup(spark: SparkSession, source_dir: str, city: str | None = None, limit: int = 100) -> DataFrame:
+    """History rows, optionally of one city, newest years first."""
     return reports.history_lookup(served_history(spark, source_dir), city, limit)
 
 
 def history_by_year(spark: SparkSession, source_dir: str, year: int = 2000, limit: int = 1000) -> DataFrame:
+    """History rows of one year, ordered by city."""
     return reports.history_by_year(served_history(spark, source_dir), year, limit)
 
 
@@ -125,76 +136,95 @@ def history_by_country(spark: SparkSession, source_dir: str, country: str = "Kal
 
 
 def list_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct city names in the stored history."""
     return reports.list_cities(served_history(spark, source_dir))
 
 
 def list_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct years in the stored history."""
     return reports.list_years(served_history(spark, source_dir))
 
 
 def list_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct country names in the stored history."""
     return reports.list_countries(served_history(spark, source_dir))
 
 
 def search_cities(spark: SparkSession, source_dir: str, text: str = "val", limit: int = 50) -> DataFrame:
+    """(City, Country) pairs whose name contains the text, ignoring case."""
     return reports.search_cities(served_history(spark, source_dir), text, limit)
 
 
 def latest_year(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    """History rows of the latest year present, ordered by city."""
     return reports.latest_year(served_history(spark, source_dir), limit)
 
 
 def recent_years(spark: SparkSession, source_dir: str, years: int = 5, limit: int = 500) -> DataFrame:
+    """History rows of the last N years, newest first."""
     return reports.recent_years(served_history(spark, source_dir), years, limit)
 
 
 def recent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year of the last ten: cities, rounded temperatures, anomaly counts."""
     return reports.recent_summary(served_history(spark, source_dir))
 
 
 def recent_anomalies(spark: SparkSession, source_dir: str, years: int = 5, limit: int = 50) -> DataFrame:
+    """The most extreme anomalies of the last N years."""
     return reports.recent_anomalies(served_history(spark, source_dir), years, limit)
 
 
 def hemisphere_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hemisphere (equator excluded): mean and spread of yearly temperatures, records, cities."""
     return reports.hemisphere_stats(served_history(spark, source_dir))
 
 
 def hemisphere_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-years per hemisphere and anomaly label."""
     return reports.hemisphere_anomalies(served_history(spark, source_dir))
 
 
 def hemisphere_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Served hemisphere table: rounded mean and spread, city names, records, anomalies."""
     return reports.hemisphere_comparison(served_history(spark, source_dir))
 
 
 def band_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per latitude band: rounded mean, min and max, city names, records."""
     return reports.band_stats(served_history(spark, source_dir))
 
 
 def warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warming rate per decade for each city and latitude with at least 30 years, with its band."""
     return trends.warming_trend(served_history(spark, source_dir))
 
 
 def warming_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean warming rate and city count per latitude band."""
     return trends.warming_by_band(warming_trend(spark, source_dir))
 
 
 def warming_top(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
+    """The fastest-warming city trends (rate rounded to 4 places)."""
     return trends.warming_top(warming_trend(spark, source_dir), limit)
 
 
 def cooling_top(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
+    """The fastest-cooling city trends (negative rounded rates)."""
     return trends.cooling_top(warming_trend(spark, source_dir), limit)
 
 
 def slowest_warming(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten lowest warming rates, cooling or not."""
     return trends.slowest_warming(warming_trend(spark, source_dir))
 
 
 def hemisphere_warming(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean city warming rate per hemisphere, stations of a city pooled."""
     return trends.hemisphere_warming(served_history(spark, source_dir))
 
 
 def period_comparison(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
+    """Each city's last 20 years against its earlier years: bounds, rounded statistics, change."""
     return trends.period_comparison(served_history(spark, source_dir), city)

@@ -16,10 +16,12 @@ from thermoscope.storage import run_dir
 
 
 def watch_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The watch points, with a generated name where one is missing."""
     return live.watch_locations(read_table(spark, source_dir, "watch_points"))
 
 
 def forecast_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current-weather reading per successful landed forecast response."""
     return live.forecast_readings(read_table(spark, source_dir, "forecast_payloads")).drop("fetched_at")
 
 
@@ -42,39 +44,48 @@ def snapshot_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every watch point with its nearest historical station by planar distance."""
     stations = live.stations_with_coordinates(served_history(spark, source_dir))
     return live.nearest_station(read_table(spark, source_dir, "watch_points"), stations)
 
 
 def current_weather(spark: SparkSession, source_dir: str, text: str | None = None) -> DataFrame:
+    """Snapshot rows, optionally for names containing a text."""
     return live.current_weather(snapshot(spark, source_dir), text)
 
 
 def current_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot rows anomalous against their matched station."""
     return live.current_anomalies(snapshot(spark, source_dir))
 
 
 def live_hemisphere_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current conditions per hemisphere, equator kept."""
     return live.live_hemisphere_summary(snapshot(spark, source_dir))
 
 
 def live_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current conditions per latitude band."""
     return live.live_band_summary(snapshot(spark, source_dir))
 
 
 def current_by_hemisphere(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Served per-hemisphere current conditions, rounded, with anomaly counts."""
     return live.current_by_hemisphere(snapshot(spark, source_dir))
 
 
 def current_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Served per-band current conditions, rounded."""
     return live.current_by_band(snapshot(spark, source_dir))
 
 
 def list_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct location names in the snapshot."""
     return live.list_locations(snapshot(spark, source_dir))
 
 
 def live_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readable snapshot report: matched city, temperatures, spread, z, status."""
     return live.live_report(snapshot(spark, source_dir))
 
 
@@ -85,12 +96,14 @@ def _busiest(spark: SparkSession, source_dir: str) -> str:
 
 def trailing_stats(spark: SparkSession, source_dir: str, location: str | None = None, hours: int = 24,
                    as_of: str = "2026-02-01T00:00:00Z") -> DataFrame:
+    """Rounded statistics of one location's polls over the trailing hours (busiest location by default)."""
     location = location or _busiest(spark, source_dir)
     return live.trailing_stats(read_table(spark, source_dir, "weather_polls"), location, hours, as_of)
 
 
 def trailing_series(spark: SparkSession, source_dir: str, location: str | None = None, hours: int = 24,
                     as_of: str = "2026-02-01T00:00:00Z") -> DataFrame:
+    """One location's polls over the trailing hours, in time order."""
     location = location or _busiest(spark, source_dir)
     return live.trailing_series(read_table(spark, source_dir, "weather_polls"), location, hours, as_of)
 

@@ -57,6 +57,7 @@ def log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_field_filter(spark: SparkSession, source_dir: str, tests=None, service: str | None = "climate-api") -> DataFrame:
+    """Records passing chained field tests (defaults: failed GET requests to data routes)."""
     tests = tests if tests is not None else [("status_code", ">=", 400), ("method", "=", "GET"),
                                              ("request_path", "=~", "/(data|stats).*")]
     return logs.records_only(logs.field_filter(records(spark, source_dir), tests, service))
@@ -69,78 +70,95 @@ def _busiest(rows: DataFrame, column: str) -> str | None:
 
 
 def trace_lookup(spark: SparkSession, source_dir: str, trace_id: str | None = None) -> DataFrame:
+    """Every record of one trace, in time order (busiest trace by default)."""
     rows = records(spark, source_dir)
     return logs.trace_lookup(rows, trace_id or _busiest(rows, "trace_id"))
 
 
 def slow_requests(spark: SparkSession, source_dir: str, threshold_ms: float = 1000.0) -> DataFrame:
+    """Requests slower than the threshold, with route, status, user and trace."""
     return logs.slow_requests(records(spark, source_dir), threshold_ms)
 
 
 def user_audit(spark: SparkSession, source_dir: str, user: str = "Admin User",
                as_of: str = "2026-02-01T00:00:00Z") -> DataFrame:
+    """One user's records in the trailing day before ``as_of``."""
     return logs.user_audit(records(spark, source_dir), user, as_of)
 
 
 def log_text_search(spark: SparkSession, source_dir: str, contains=("GET",), excludes=("DEBUG",),
                     pattern: str | None = r'"status_code": 4\d\d', service: str | None = None) -> DataFrame:
+    """Records whose raw line contains, excludes or matches the given texts."""
     return logs.records_only(logs.text_search(records(spark, source_dir), list(contains), list(excludes),
                                               pattern, service))
 
 
 def log_tail(spark: SparkSession, source_dir: str, service: str = "climate-api",
              start: str = "2026-01-18T00:00:00Z", end: str = "2026-01-19T00:00:00Z", limit: int = 100) -> DataFrame:
+    """The newest records of one service within a time range."""
     return logs.records_only(logs.log_tail(records(spark, source_dir), service, start, end, limit))
 
 
 def log_counts(spark: SparkSession, source_dir: str, window: str = "5 minutes", field: str | None = "level",
                service: str | None = None) -> DataFrame:
+    """Records per window and field value."""
     return logs.log_counts(records(spark, source_dir), window, field, service)
 
 
 def log_rate(spark: SparkSession, source_dir: str, window: str = "5 minutes", field: str | None = "level",
              service: str | None = None, unit: str = "second") -> DataFrame:
+    """Records per second (or minute) per window and field value."""
     return logs.log_rate(records(spark, source_dir), window, field, service, unit)
 
 
 def log_error_ratio(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+    """Share of error lines per window."""
     return logs.error_ratio(records(spark, source_dir), window)
 
 
 def log_top_errors(spark: SparkSession, source_dir: str, window: str = "1 hour", k: int = 5) -> DataFrame:
+    """The most frequent error messages per window."""
     return logs.top_errors(records(spark, source_dir), window, k)
 
 
 def log_latency(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+    """Mean and exact 95th-percentile request duration per window."""
     return logs.latency(records(spark, source_dir), window)
 
 
 def log_latency_approx(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+    """Mean and sketch-based 95th-percentile request duration per window."""
     return logs.latency_approx(records(spark, source_dir), window)
 
 
 def log_period_offset(spark: SparkSession, source_dir: str, service: str | None = None) -> DataFrame:
+    """Each day's record count beside the previous day's."""
     return logs.period_offset(records(spark, source_dir), service)
 
 
 def log_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fired alert windows per service: error share, critical records, traffic spikes."""
     return logs.alerts(records(spark, source_dir))
 
 
 def log_silence(spark: SparkSession, source_dir: str, gap_seconds: float = 120.0) -> DataFrame:
+    """Periods longer than the gap in which a service logged nothing."""
     return logs.silence(records(spark, source_dir), gap_seconds)
 
 
 def log_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each record rendered as one readable line."""
     return logs.format_lines(records(spark, source_dir))
 
 
 def log_distinct_series(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+    """Distinct field combinations per user and window."""
     return logs.distinct_series(records(spark, source_dir), window)
 
 
 def log_label_values(spark: SparkSession, source_dir: str, field: str = "user",
                      service: str | None = None) -> DataFrame:
+    """Distinct non-empty values of one field."""
     return logs.label_values(records(spark, source_dir), field, service)
 
 
