@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoscope.llm import bpe, packing, sharding
+from thermoscope.llm import bpe, exact_dedup, language, packing, quality, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,3 +24,20 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as token pieces, packed into training sequences of 4096 tokens."""
     return packing.pack(_documents(spark, source_dir), bpe.tokenizer_text(bpe.word_tokenizer_path()))
+
+
+def mark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the row that stays of those with the same text."""
+    return exact_dedup.find_copies(_documents(spark, source_dir)).drop("locator")
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    docs = _documents(spark, source_dir)
+    return language.predict(docs, language.learn(docs))
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = _documents(spark, source_dir)
+    return quality.score(docs, quality.learn(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))

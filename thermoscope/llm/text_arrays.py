@@ -109,11 +109,12 @@ class Words:
         return RangeHash(self.data).of(self.start, self.end)
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
+def words(column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE) -> Words:
+    """``breaks``: for each byte value, whether it separates words."""
     data, offsets = text_bytes(column)
     if lower:
         data = lower_ascii(data)
-    solid = ~_SPACE[data]
+    solid = ~breaks[data]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -149,6 +150,12 @@ def ngrams(values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Over the last axis."""
+    e = np.exp(x - x.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)
+
+
 def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Indices start[0] .. start[0]+length[0]-1, start[1] .. and so on, end to end."""
     total = int(length.sum())
