@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermoscope.llm import bpe, exact_dedup, language, packing, quality, sharding
+from thermoscope.llm import bpe, exact_dedup, language, neighbours, packing, quality, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,3 +42,8 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is of good quality."""
     docs = _documents(spark, source_dir)
     return quality.score(docs, quality.learn(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector by id, among all vectors."""
+    return neighbours.nearest(spark.read.parquet(f"{source_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
