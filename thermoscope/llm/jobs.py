@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.llm import bpe, exact_dedup, language, neighbours, packing, quality, sharding
+from thermoscope.llm import bpe, exact_dedup, jaccard, language, neighbours, packing, quality, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,3 +47,8 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector by id, among all vectors."""
     return neighbours.nearest(spark.read.parquet(f"{source_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def link_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 percent or more."""
+    return jaccard.groups(_documents(spark, source_dir), jaccard.Rule(words=3, percent=90))
