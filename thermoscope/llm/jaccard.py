@@ -241,3 +241,12 @@ def groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     smallest = measured.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     joined = measured.join(smallest, "label", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: of each group the smallest doc_id.
+
+    Documents without words stay, and so does every row with a null doc_id.
+    """
+    gone = groups(docs, rule).where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.llm import bpe, exact_dedup, jaccard, language, neighbours, packing, quality, sharding
+from thermoscope.llm import bpe, exact_dedup, jaccard, language, neighbours, packing, passages, quality, sharding, suffixes
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,3 +52,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 percent or more."""
     return jaccard.groups(_documents(spark, source_dir), jaccard.Rule(words=3, percent=90))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    return passages.removal_digests(_documents(spark, source_dir), window=20)
+
+
+def remove_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return suffixes.removal_digests(_documents(spark, source_dir), width=400)

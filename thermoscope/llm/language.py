@@ -157,3 +157,21 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     slim = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), F.col("text").cast("string"))
     return slim.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with all their columns.
+
+    Every text with a letter has one. Without a model no language can be told, and those rows stay.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in ta.slices(batches):
+            keep = pc.fill_null(pc.match_substring_regex(part["text"], r"\p{L}"), False)
+            if shared.value is not None:
+                names, _ = shared.value.predict(part["text"])
+                keep = pc.and_(keep, pc.not_equal(pa.array(names, pa.string()), UNDETERMINED))
+            yield part.filter(keep)
+
+    return docs.mapInArrow(run, docs.schema)

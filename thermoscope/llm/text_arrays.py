@@ -94,6 +94,11 @@ class RangeHash:
         value = (self.sums[end] - self.sums[start]) * self.back[start]
         return mix(value + (end - start).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of every range of ``size`` bytes."""
+        n = max(0, len(self.sums) - size)
+        return mix((self.sums[size:] - self.sums[:n]) * self.back[:n] + np.uint64(size)) if n else self.sums[:0]
+
 
 @dataclass
 class Words:
