@@ -33,7 +33,8 @@ def _anchored(texts: DataFrame, block: int, buckets: int) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ta.slices(batches):
             found = ta.words(part["text"])
-            hashes = ta.ngrams(found.hashes(), block)
+            hashes, half = ta.ngrams(found.hashes(), block), (block + 1) // 2
+            route = repeats.least_within(ta.ngrams(found.hashes(), half), block - half + 1)
             start = np.flatnonzero(found.doc[: len(hashes)] == found.doc[block - 1 :]) if len(hashes) else np.zeros(0, np.int64)
             at = start - found.first[found.doc[start]]
             hashes = hashes[start] & ~np.uint64(1) | (at % block == 0).astype(np.uint64)  # the last bit marks a reference block
@@ -43,7 +44,8 @@ def _anchored(texts: DataFrame, block: int, buckets: int) -> DataFrame:
             again = (last > first)[run] if len(first) else np.zeros(0, bool)
             yield from repeats.known(part, found.doc[start[order[again]]], at[order[again]], buckets)
             one = np.sort(order[last])
-            yield from _narrow(repeats.pack(part, found.doc[start[one]], at[one], _bucketed(hashes[one], buckets), buckets))
+            short = (hashes[one] >> np.uint64(32) << np.uint64(1) | hashes[one] & np.uint64(1)).astype(np.uint32)  # enough for candidates
+            yield from repeats.pack(part, found.doc[start[one]], at[one], short, route[start[one]], buckets, ids=False)
 
     def meet(held: pa.Table) -> pa.Table:
         entries = repeats.Unpacked(held, np.uint32)
@@ -61,21 +63,6 @@ def _anchored(texts: DataFrame, block: int, buckets: int) -> DataFrame:
     return texts.select("doc_id", "key", "text").mapInArrow(probe, repeats.PACKED).groupBy("bucket").applyInArrow(meet, repeats.PLACES)
 
 
-def _bucketed(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Hashes whose remainder doesn't depend on the marking bit, and whose high half ends with that bit."""
-    low = (hashes >> np.uint64(1)) & np.uint64(0x7FFFFFFF)
-    high = (hashes >> np.uint64(33)) << np.uint64(1) | hashes & np.uint64(1)
-    wide = high << np.uint64(32)
-    return wide + (low % np.uint64(buckets) + np.uint64(buckets) - wide % np.uint64(buckets)) % np.uint64(buckets)
-
-
-def _narrow(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send 32 bits of each hash: enough to find candidates, which are then compared in full. Ids aren't needed."""
-    for batch in rows:
-        short = [(np.frombuffer(h, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for h in batch["hashes"].to_pylist()]
-        yield batch.set_column(5, "hashes", pa.array(short, pa.binary()))
-
-
 def _later(candidates: DataFrame, window: int, block: int, buckets: int) -> DataFrame:
     """Word positions where a window starts that also starts earlier in the corpus."""
 
@@ -87,6 +74,7 @@ def _later(candidates: DataFrame, window: int, block: int, buckets: int) -> Data
             np.add.at(edge, found.first[doc] + np.maximum(at - (window - block), 0), 1)
             np.add.at(edge, found.first[doc] + at + 1, -1)
             hashes = ta.ngrams(found.hashes(), window)
+            route = repeats.least_within(ta.ngrams(found.hashes(), block), window - block + 1)
             start = np.flatnonzero((np.cumsum(edge)[: len(hashes)] > 0) & (found.doc[: len(hashes)] == found.doc[window - 1 :])) if len(hashes) else np.zeros(0, np.int64)
             doc, hashes = found.doc[start], hashes[start]
             at = start - found.first[doc]
@@ -98,7 +86,7 @@ def _later(candidates: DataFrame, window: int, block: int, buckets: int) -> Data
             later = order[(rank[order] != rank[lead]) | (at[order] != at[lead])]
             yield from repeats.known(part, doc[later], at[later], buckets)
             one = np.sort(order[first])
-            yield from repeats.pack(part, doc[one], at[one], hashes[one], buckets)
+            yield from repeats.pack(part, doc[one], at[one], hashes[one], route[start[one]], buckets)
 
     def settle(held: pa.Table) -> pa.Table:
         e = repeats.Unpacked(held)

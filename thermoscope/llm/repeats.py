@@ -28,20 +28,37 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def pack(part: pa.RecordBatch, doc: np.ndarray, at: np.ndarray, hashes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Entries by bucket of their hash: for each document with any, how many, where, and the hashes."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.int64)
+def pack(part: pa.RecordBatch, doc: np.ndarray, at: np.ndarray, hashes: np.ndarray, route: np.ndarray, buckets: int, ids: bool = True) -> Iterator[pa.RecordBatch]:
+    """Entries by bucket: for each document with any, how many, where, and the hashes.
+
+    ``route`` picks the bucket; equal hashes must have equal routes. ``ids``: whether the buckets
+    need to know which document comes first.
+    """
+    bucket = (route % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    yield from _rows(part, bucket[order], doc[order], at[order], hashes[order])
+    yield from _rows(part, bucket[order], doc[order], at[order], hashes[order], ids)
+
+
+def least_within(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of every ``n`` consecutive hashes.
+
+    Windows that overlap mostly have the same smallest part, so as a route it keeps them together.
+    """
+    have = 1
+    while have < n and len(hashes):
+        step = min(have, n - have)
+        hashes = np.minimum(hashes[:-step], hashes[step:]) if len(hashes) > step else hashes[:0]
+        have += step
+    return hashes
 
 
 def known(part: pa.RecordBatch, doc: np.ndarray, at: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Places that need no other document to be settled; they pass through a bucket as they are."""
     order = np.lexsort((at, doc))
-    yield from _rows(part, np.full(len(doc), hash(part["key"][0].as_py()) % buckets if len(doc) else 0), doc[order], at[order], None)
+    yield from _rows(part, np.full(len(doc), hash(part["key"][0].as_py()) % buckets if len(doc) else 0), doc[order], at[order], None, False)
 
 
-def _rows(part, bucket, doc, at, hashes) -> Iterator[pa.RecordBatch]:
+def _rows(part, bucket, doc, at, hashes, with_ids) -> Iterator[pa.RecordBatch]:
     if not len(bucket):
         return
     ids, keys = part["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy(), part["key"].to_numpy()
@@ -51,7 +68,7 @@ def _rows(part, bucket, doc, at, hashes) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.diff(doc[s:e], prepend=-1))
         docs, places = doc[s:e][first], at[s:e]
         short = np.uint16 if places.max() < 65536 else np.uint32
-        rows.append((int(bucket[s]), ids[docs].tobytes(), keys[docs].tobytes(), np.diff(np.append(first, e - s)).astype(np.uint32).tobytes(), places.astype(short).tobytes(), b"" if hashes is None else hashes[s:e].tobytes()))
+        rows.append((int(bucket[s]), ids[docs].tobytes() if with_ids else b"", keys[docs].tobytes(), np.diff(np.append(first, e - s)).astype(np.uint32).tobytes(), places.astype(short).tobytes(), b"" if hashes is None else hashes[s:e].tobytes()))
     columns = list(zip(*rows))
     yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", "ids", "keys", "counts", "at", "hashes"])
 
@@ -64,7 +81,7 @@ class Unpacked:
         ids, keys, places, hashes, settled = [], [], [], [], []
         for i, k, c, a, h in zip(*rows):
             counts = np.frombuffer(c, np.uint32)
-            ids.append(np.repeat(np.frombuffer(i, np.int64), counts))
+            ids.append(np.repeat(np.frombuffer(i, np.int64), counts) if i else np.zeros(counts.sum(), np.int64))
             keys.append(np.repeat(np.frombuffer(k, np.int64), counts))
             n = len(keys[-1])
             places.append(np.frombuffer(a, np.uint16 if len(a) == 2 * n else np.uint32).astype(np.uint32))
