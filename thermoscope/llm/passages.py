@@ -20,6 +20,9 @@ from thermoscope.llm import repeats
 from thermoscope.llm import text_arrays as ta
 
 
+SMALL_BUCKETS = 256  # at least so many, which keeps a bucket's windows a small part of a task's memory
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal sorted values starts, and the run of each value."""
     new = np.ones(len(values), bool)
@@ -111,7 +114,7 @@ def repeated(docs: DataFrame, window: int = 50) -> DataFrame:
     texts, block = repeats.keyed(docs), (window + 1) // 2
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = repeats.with_places(texts, _anchored(texts, block, buckets), "inner")
-    return repeats.with_places(texts, _later(candidates, window, block, buckets), "left")
+    return repeats.with_places(texts, _later(candidates, window, block, max(buckets, SMALL_BUCKETS)), "left")
 
 
 def _removed(part: pa.RecordBatch, found: ta.Words, window: int) -> np.ndarray:
