@@ -31,6 +31,8 @@ from thermoscope.llm.components import components
 from thermoscope.llm.exact_dedup import normalised
 
 FREQUENT = 500_000
+CLASSES = 128
+FEW = 32
 MEETINGS = 5
 _ENTRIES = "bucket int, nodes binary, sizes binary, counts binary, hashes binary"
 
@@ -166,17 +168,30 @@ def _meetings(entries: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs (a, b) that are linked, by their exact similarity."""
+    """The pairs (a, b) that are linked, by their exact similarity.
+
+    How many shingles of a set fall into each of some classes is its distance to as many fixed
+    pivots. By the triangle inequality, linked sets can't differ more there than in all their
+    shingles, so most pairs go without their sets being moved.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [rule.linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(batch["x"], batch["y"])]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"), F.col("size").alias("m"))
-    y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"), F.col("size").alias("n"))
-    sized = pairs.join(x.drop("x"), "a").join(y.drop("y"), "b").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * rule.percent).select("a", "b")
-    return sized.join(x.drop("m"), "a").join(y.drop("n"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for c in ("x", "y"))
+            apart, both = np.abs(x - y).sum(axis=1), (batch["m"].to_numpy() + batch["n"].to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + rule.percent) <= both * (100 - rule.percent)))
+
+    small = sets.select("node", "size", "classes")
+    x, y = small.toDF("a", "m", "x"), small.toDF("b", "n", "y")
+    sized = pairs.join(x, "a").join(y, "b").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * rule.percent)
+    close = sized.select("a", "b", "m", "n", "x", "y").mapInArrow(near, "a long, b long")
+    whole = sets.select("node", "shingles")
+    return close.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def _crowded_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
@@ -193,9 +208,9 @@ def _crowded_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: R
         apart = labelled.join(main, "region").where("label != main").select("region", "node").join(rest, ["region", "node"], "left_semi")
         apart = apart.join(chosen.withColumnRenamed("a", "node"), ["region", "node"], "left_anti").checkpoint()
         apart = apart.join(apart.groupBy("region").agg(F.count("*").alias("left")), "region").checkpoint()
-        few = apart.where(F.col("left") <= rule.crowded).select("region", F.col("node").alias("a"))
+        few = apart.where(F.col("left") <= FEW).select("region", F.col("node").alias("a"))
         links = links.union(_against_region(few, crowds, sets, rule)).checkpoint()
-        rest = apart.where(F.col("left") > rule.crowded).select("region", "node")
+        rest = apart.where(F.col("left") > FEW).select("region", "node")
         if rest.isEmpty():
             return links
         pivots = min(2 * pivots, 128)
@@ -226,12 +241,14 @@ def groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ta.slices(batches):
             values, _, first = shingle_sets(part["text"], rule.words)
-            yield pa.record_batch({"node": part["node"], "size": np.diff(first), "shingles": pa.array([values[s:e].tobytes() for s, e in zip(first[:-1], first[1:])], pa.binary())})
+            of = np.repeat(np.arange(part.num_rows), np.diff(first)) * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64)
+            classes = np.minimum(np.bincount(of, minlength=part.num_rows * CLASSES), 255).astype(np.uint8).reshape(-1, CLASSES)
+            yield pa.record_batch({"node": part["node"], "size": np.diff(first), "classes": pa.array([x.tobytes() for x in classes], pa.binary()), "shingles": pa.array([values[s:e].tobytes() for s, e in zip(first[:-1], first[1:])], pa.binary())})
 
     met = _meetings(_entries(texts.select("text", "node"), rule, _frequent(texts, rule), buckets), rule)
     met = met.groupBy("a", "b").agg(F.count("*").alias("times"), F.min("least").alias("least")).where("times >= least").checkpoint()
     wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text").mapInArrow(keep_sets, "node long, size long, shingles binary").checkpoint()
+    sets = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text").mapInArrow(keep_sets, "node long, size long, classes binary, shingles binary").checkpoint()
     links = _compared(met.where("least > 0").select("a", "b"), sets, rule).checkpoint()
     crowds = met.where("least = 0").select(F.col("a").alias("region"), F.col("b").alias("node")).checkpoint()
     if not crowds.isEmpty():
