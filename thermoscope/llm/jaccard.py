@@ -32,7 +32,7 @@ from thermoscope.llm.exact_dedup import normalised
 
 FREQUENT = 500_000
 CLASSES = 128
-FEW = 32
+FEW = 256
 MEETINGS = 5
 _ENTRIES = "bucket int, nodes binary, sizes binary, counts binary, hashes binary"
 
