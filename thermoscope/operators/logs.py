@@ -108,8 +108,9 @@ def records_only(records: DataFrame) -> DataFrame:
 
 def field_text(name: str) -> Column:
     """A record field as text: a record column or else an extras key; absent gives ``''``."""
-    column_names = set(RECORD_COLUMNS) - {"extras", "raw", "file", "job"}
-    if name in column_names:
+    if name == "duration_ms":
+        value = F.regexp_replace(F.col(name).cast("string"), r"\.0$", "")  # whole numbers as JSON writes them
+    elif name in set(RECORD_COLUMNS) - {"extras"}:
         value = F.col(name).cast("string")
     elif name == "path":
         value = F.col("request_path")
@@ -143,7 +144,7 @@ def field_filter(records: DataFrame, tests: list[tuple[str, str, object]], servi
         elif op == "!=":
             cond = text != F.lit(str(value))
         elif op in ("=~", "!~"):
-            full = text.rlike(f"^(?:{value})$")
+            full = text.rlike(rf"\A(?:{value})\z")
             cond = full if op == "=~" else ~full
         elif op in (">", ">=", "<", "<="):
             num = text.try_cast("double")

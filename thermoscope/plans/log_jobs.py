@@ -111,24 +111,28 @@ def log_rate(spark: SparkSession, source_dir: str, window: str = "5 minutes", fi
     return logs.log_rate(records(spark, source_dir), window, field, service, unit)
 
 
-def log_error_ratio(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+def log_error_ratio(spark: SparkSession, source_dir: str, window: str = "5 minutes",
+                    service: str | None = None) -> DataFrame:
     """Share of error lines per window."""
-    return logs.error_ratio(records(spark, source_dir), window)
+    return logs.error_ratio(records(spark, source_dir), window, service)
 
 
-def log_top_errors(spark: SparkSession, source_dir: str, window: str = "1 hour", k: int = 5) -> DataFrame:
+def log_top_errors(spark: SparkSession, source_dir: str, window: str = "1 hour", k: int = 5,
+                   service: str | None = None) -> DataFrame:
     """The most frequent error messages per window."""
-    return logs.top_errors(records(spark, source_dir), window, k)
+    return logs.top_errors(records(spark, source_dir), window, k, service)
 
 
-def log_latency(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+def log_latency(spark: SparkSession, source_dir: str, window: str = "5 minutes",
+                q: float = 0.95, service: str | None = None) -> DataFrame:
     """Mean and exact 95th-percentile request duration per window."""
-    return logs.latency(records(spark, source_dir), window)
+    return logs.latency(records(spark, source_dir), window, q, service)
 
 
-def log_latency_approx(spark: SparkSession, source_dir: str, window: str = "5 minutes") -> DataFrame:
+def log_latency_approx(spark: SparkSession, source_dir: str, window: str = "5 minutes",
+                       q: float = 0.95, service: str | None = None) -> DataFrame:
     """Mean and sketch-based 95th-percentile request duration per window."""
-    return logs.latency_approx(records(spark, source_dir), window)
+    return logs.latency_approx(records(spark, source_dir), window, q, service)
 
 
 def log_period_offset(spark: SparkSession, source_dir: str, service: str | None = None) -> DataFrame:
