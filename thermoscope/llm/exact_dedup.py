@@ -4,7 +4,8 @@ Fingerprints of the documents (digest, doc_id, locator) are landed in the shared
 as a stream. Disk-backed state keyed by digest retains how many documents had it, the largest
 doc_id and where that document is. It can be fed again: later documents meet the earlier ones.
 Digests that occur twice are hits, and only for those are the full texts compared; should two
-different texts share a digest, their documents are grouped by the whole text instead.
+different texts share a digest, their documents are grouped by the whole text instead. A bitmap of
+fixed size tells each task which texts may belong to a hit, so that the others need not travel.
 
 Texts are equal when identical after lower-casing A-Z; a null text equals the empty one.
 """
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 from thermoscope.storage import run_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each small partition reserves megabytes of disk
+}
+BITMAPS = 1024  # of 4 KB each
 HITS = "digest binary, keep struct<doc_id: bigint, locator: string>, group_size long"
 
 
@@ -41,19 +46,20 @@ class DedupState:
         """Land the fingerprints of ``docs`` and update the state with them."""
         prints = docs.select(F.col("doc_id").cast("long"), locator.cast("string").alias("locator"), F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("sha256"))
         prints.write.mode("append").parquet(f"{self.folder}/fingerprints")
-        name = "spark.sql.streaming.stateStore.providerClass"
-        before = self.spark.conf.get(name, None)
-        self.spark.conf.set(name, ROCKSDB)
+        before = {name: self.spark.conf.get(name, None) for name in STATE_STORE}
+        for name, value in STATE_STORE.items():
+            self.spark.conf.set(name, value)
         try:
             stream = self.spark.readStream.schema(prints.schema).parquet(f"{self.folder}/fingerprints")
             state = stream.groupBy(self._key().alias("digest")).agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("group_size"))
             query = state.writeStream.outputMode("update").foreachBatch(self._land_hits).option("checkpointLocation", f"{self.folder}/state").trigger(availableNow=True).start()
             query.awaitTermination()
         finally:
-            if before is None:
-                self.spark.conf.unset(name)
-            else:
-                self.spark.conf.set(name, before)
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
 
     def _key(self) -> Column:
         return F.substring("sha256", 1, self.digest_bytes)
@@ -70,6 +76,18 @@ class DedupState:
         return landed.groupBy("digest").agg(F.max("keep").alias("keep"), F.max("group_size").alias("group_size"))
 
 
+def _may_be_hit(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose digest is among ``hits``, and few others.
+
+    Each digest sets one of 32 million bits. The bitmaps take 4 MB at most, however many hits there are.
+    """
+    bit = F.pmod(F.xxhash64("digest"), F.lit(BITMAPS * 32768))
+    marked = hits.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    placed = texts.withColumns({"bucket": F.bitmap_bucket_number(bit), "at": F.bitmap_bit_position(bit)})
+    byte = F.conv(F.hex(F.substring("bits", (F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.join(F.broadcast(marked), "bucket").where(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def find_copies(docs: DataFrame, locator: Column | None = None, digest_bytes: int = 32) -> DataFrame:
     """Which row of equal texts stays: the one with the largest doc_id.
 
@@ -84,7 +102,7 @@ def find_copies(docs: DataFrame, locator: Column | None = None, digest_bytes: in
     state.add(docs, locator)
     prints, hits = state.fingerprints(), state.hits()
     texts = docs.select(F.col("doc_id").cast("long"), locator.cast("string").alias("locator"), normalised(F.col("text")).alias("text"))
-    texts = texts.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, digest_bytes)).join(hits.select("digest"), "digest", "left_semi")
+    texts = _may_be_hit(texts.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, digest_bytes)), hits)
     clashing = texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b").select("digest").checkpoint()
     if not clashing.isEmpty():
         texts = texts.join(clashing, "digest", "left_semi")
