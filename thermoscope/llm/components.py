@@ -12,7 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     Every round each node takes the smallest label around it, and then that label's own label, so
     the number of rounds grows with the logarithm of a component's width.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), turned))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).select("node", F.least("node", "label").alias("label")).checkpoint()
     while True:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))

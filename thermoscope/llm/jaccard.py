@@ -200,8 +200,9 @@ def _crowded_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: R
     while True:
         chosen = rest.groupBy("region").agg(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(pivots)]).alias("pivots"))
         chosen = chosen.select("region", F.explode(F.array_distinct("pivots")).alias("a")).checkpoint()
-        links = links.union(_against_region(chosen, crowds, sets, rule)).checkpoint()
-        labelled = crowds.join(components(links), "node", "left").select("region", "node", F.coalesce("label", "node").alias("label"))
+        labels = components(links.union(_against_region(chosen, crowds, sets, rule)))
+        links = labels.where("node != label").select(F.col("label").alias("a"), F.col("node").alias("b"))  # one link a node says as much
+        labelled = crowds.join(labels, "node", "left").select("region", "node", F.coalesce("label", "node").alias("label"))
         sizes = labelled.groupBy("region", "label").agg(F.count("*").alias("n"))
         main = sizes.groupBy("region").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
         # A pivot's links are all known now, and so are those within the largest group.
@@ -209,7 +210,7 @@ def _crowded_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: R
         apart = apart.join(chosen.withColumnRenamed("a", "node"), ["region", "node"], "left_anti").checkpoint()
         apart = apart.join(apart.groupBy("region").agg(F.count("*").alias("left")), "region").checkpoint()
         few = apart.where(F.col("left") <= FEW).select("region", F.col("node").alias("a"))
-        links = links.union(_against_region(few, crowds, sets, rule)).checkpoint()
+        links = links.union(_against_region(few, crowds, sets, rule))
         rest = apart.where(F.col("left") > FEW).select("region", "node")
         if rest.isEmpty():
             return links
@@ -249,7 +250,7 @@ def groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     met = met.groupBy("a", "b").agg(F.count("*").alias("times"), F.min("least").alias("least")).where("times >= least").checkpoint()
     wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text").mapInArrow(keep_sets, "node long, size long, classes binary, shingles binary").checkpoint()
-    links = _compared(met.where("least > 0").select("a", "b"), sets, rule).checkpoint()
+    links = _compared(met.where("least > 0").select("a", "b"), sets, rule)
     crowds = met.where("least = 0").select(F.col("a").alias("region"), F.col("b").alias("node")).checkpoint()
     if not crowds.isEmpty():
         links = _crowded_links(crowds, links, sets, rule)
