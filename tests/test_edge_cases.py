@@ -34,6 +34,13 @@ def test_clean_drops_unusable_rows(spark):
     assert [(r["year"], r["month"], r["AverageTemperature"]) for r in out] == [(2000, 6, -3.25)]
 
 
+def test_clean_takes_only_plain_dates_and_numbers(spark):
+    texts = [("2000-01-1T", "3.0"), ("2000-01-1 ", "3.0"), ("2000-02-01", "3.5f"), ("2000-03-01", "4.5d"),
+             ("2000-04-01", "0x1p3"), ("2000-05-01", "1.5e1"), ("2000-06-01", "-.5"), ("2000-02-30", "1.0")]
+    out = history.clean_monthly(_months(spark, [(d, t, "A", "K", "1.00N", "1.00E") for d, t in texts])).collect()
+    assert [(r["month"], r["AverageTemperature"]) for r in out] == [(5, 15.0), (6, -0.5)]
+
+
 def test_parse_coordinates(spark):
     df = spark.createDataFrame([(t,) for t in ["57.05N", "23.45S", "46.63W", "10.33E", "57.05", "57.05n", "0.00N", None]],
                                "t string")
@@ -245,6 +252,13 @@ def test_log_parsing_quarantine_and_dedup(spark):
     assert ratio[0]["errors"] == 1 and ratio[0]["ratio"] == 1.0
 
 
+def test_stored_log_without_valid_lines_reads_as_empty(spark, tmp_path):
+    # Made-up line that is no record.
+    logs.write_records(logs.log_records(_lines(spark, ["plain text"])), str(tmp_path / "records"))
+    stored = logs.read_records(spark, str(tmp_path / "records"))
+    assert stored.count() == 0 and {"ts", "extras", "timestamp_text", "date"} <= set(stored.columns)
+
+
 def test_job_label_from_file_name(spark):
     df = spark.createDataFrame([("/v/a/etl-2026-01-05.log",), ("/v/a/stream-2026.log",), ("/v/etl-x/api.log",)], "p string")
     assert [r[0] for r in df.select(logs.job_label("p")).collect()] == ["etl", "stream", "api"]

@@ -44,6 +44,14 @@ def test_batch_counts_add_up(spark, sf0001):
     assert all(0 <= r["anomalous"] <= r["scored"] for r in counts)
 
 
+def test_scoring_without_stations_stores_no_rows(spark, sf0001, tmp_path):
+    stations = live.stations_with_coordinates(history(spark, sf0001)).where("false")
+    out, counts = str(tmp_path / "history"), str(tmp_path / "counts")
+    live_stream.write_scored_batch(read_table(spark, sf0001, "weather_polls"), 0, stations, out, counts)
+    assert live_stream.read_live_history(spark, out).count() == 0
+    assert [(r["scored"], r["anomalous"]) for r in spark.read.parquet(counts).collect()] == [(0, 0)]
+
+
 def _land_in_pieces(spark, source_dir, table, pieces, folder):
     """Write a table as several files in row order, so a stream sees several micro-batches."""
     df = read_table(spark, source_dir, table).withColumn("_pos", F.monotonically_increasing_id())

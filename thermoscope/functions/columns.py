@@ -32,6 +32,9 @@ EQUATORIAL = "Equatorial"
 # RFC 3339 date-time text: date, 'T', time, optional fraction, then 'Z' or an offset.
 RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
 
+# A decimal number, with or without an exponent.
+NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
 # ISO-8601 poll times: optional fraction, optional 'Z'; no zone means UTC.
 ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
@@ -40,13 +43,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_number(text: Column | str) -> Column:
+    """A decimal number as double, null for any other text (also ``3.5f`` and ``0x1p3``, which a cast takes)."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
 def parse_coordinate(text: Column | str, positive: str, negative: str) -> Column:
     """Degrees from text such as ``57.05N``; ``negative`` suffix negates.
 
     Any other suffix (lower case included) or no suffix gives null.
     """
     t = _col(text)
-    number = F.left(t, F.length(t) - 1).try_cast("double")
+    number = parse_number(F.left(t, F.length(t) - 1))
     return F.when(t.endswith(positive), number).when(t.endswith(negative), -number)
 
 

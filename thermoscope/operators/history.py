@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoscope.functions.columns import is_finite, parse_coordinate, score_columns
+from thermoscope.functions.columns import is_finite, parse_coordinate, parse_number, score_columns
 
 STATION_KEYS = ["City", "Country", "Latitude", "Longitude"]
 CITY_KEYS = ["City", "Country"]
@@ -52,12 +52,9 @@ def clean_monthly(monthly: DataFrame) -> DataFrame:
     A row is dropped when ``dt`` is not a ``yyyy-MM-dd`` date or the temperature is not
     a finite number (empty, ``NaN``, ``n/a``). Repeated rows are kept.
     """
-    temperature = F.col("AverageTemperature").try_cast("double")
+    temperature = parse_number("AverageTemperature")
     dt = F.col("dt")
-    # The shape test keeps the cast strict (exactly yyyy-MM-dd) and is cheaper than a
-    # pattern-based parse, which would run once per use of the date.
-    shaped = (F.length(dt) == 10) & (F.substring(dt, 5, 1) == "-") & (F.substring(dt, 8, 1) == "-")
-    date = F.when(shaped, dt.try_cast("date"))
+    date = F.when(dt.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), dt.try_cast("date"))  # the cast alone also takes 2000-01-1T
     return (
         monthly
         .select(

@@ -387,6 +387,8 @@ def write_records(records: DataFrame, path: str) -> None:
 def read_records(spark, path: str) -> DataFrame:
     """Stored records (with ``timestamp_text`` and the UTC ``date`` partition column).
 
-    Time-range queries use ``date`` to skip whole day folders.
+    Time-range queries use ``date`` to skip whole day folders. The schema is declared,
+    since a table without records has no file to take it from.
     """
-    return spark.read.option("basePath", path).parquet(path)
+    schema = log_records(spark.createDataFrame([], "path string, line string")).schema.add("date", "date")
+    return spark.read.schema(schema).option("basePath", path).parquet(path)

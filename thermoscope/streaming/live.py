@@ -21,6 +21,13 @@ from thermoscope.operators.live import LIVE_HISTORY_COLUMNS, forecast_poll_recor
 from thermoscope.sources.tables import stream_table
 
 
+# Declared, since a table without rows has no file to take the types from.
+STORED_SCHEMA = """date date, City string, latitude_numeric double, longitude_numeric double, temperature double,
+    historical_mean_temperature double, historical_stddev_temperature double, temperature_zscore double,
+    is_anomaly boolean, anomaly_status string, location_name string, timestamp timestamp, wind_u double,
+    wind_v double, pressure double, humidity double, Country string, batch_id long"""
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"}))
 
@@ -64,7 +71,7 @@ def write_scored_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out
     (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Country", "batch_id").parquet(output))
     if counts_output is not None:
-        written = batch.sparkSession.read.parquet(output).where(F.col("batch_id") == batch_id)
+        written = batch.sparkSession.read.schema(STORED_SCHEMA).parquet(output).where(F.col("batch_id") == batch_id)
         counts = written.agg(F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous"))
         (counts.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -73,7 +80,7 @@ def write_scored_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out
 
 def read_live_history(spark: SparkSession, path: str) -> DataFrame:
     """The live history table with its published columns (partition folders recovered)."""
-    return spark.read.parquet(path).select(*LIVE_HISTORY_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*LIVE_HISTORY_COLUMNS)
 
 
 def start_forecast_polls(

@@ -92,12 +92,12 @@ def start_log_counts(spark: SparkSession, lines_path: str, output: str, checkpoi
 
 def start_log_alerts(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
                      lateness: str = "30 minutes", trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None, **thresholds) -> list[StreamingQuery]:
+                     max_files_per_trigger: int | None = None, error_ratio_threshold: float = 0.05,
+                     critical_min: int = 1, traffic_per_minute: float = 100.0) -> list[StreamingQuery]:
     """Two queries: 5-minute error-share and critical rules, 1-minute traffic rule."""
-    ratio_args = {k: v for k, v in thresholds.items() if k in ("error_ratio_threshold", "critical_min")}
-    traffic_args = {k: v for k, v in thresholds.items() if k in ("per_minute",)}
-    five = ratio_critical_frame(stream_records(spark, lines_path, lateness, max_files_per_trigger), **ratio_args)
-    one = traffic_frame(stream_records(spark, lines_path, lateness, max_files_per_trigger), **traffic_args)
+    five = ratio_critical_frame(stream_records(spark, lines_path, lateness, max_files_per_trigger),
+                                error_ratio_threshold=error_ratio_threshold, critical_min=critical_min)
+    one = traffic_frame(stream_records(spark, lines_path, lateness, max_files_per_trigger), per_minute=traffic_per_minute)
     return [_sink(five, f"{output}/five_minute", f"{checkpoint}/five_minute", trigger),
             _sink(one, f"{output}/one_minute", f"{checkpoint}/one_minute", trigger)]
 
