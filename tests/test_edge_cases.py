@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.functions import columns as C
 from thermoscope.operators import history, live, logs, nearest, trends
+from thermoscope.plans import log_jobs, stream_jobs
 from thermoscope.sources.tables import STATION_MONTHS_SCHEMA, WEATHER_POLLS_SCHEMA
 
 
@@ -259,6 +260,19 @@ def test_stored_log_without_valid_lines_reads_as_empty(spark, tmp_path):
     assert stored.count() == 0 and {"ts", "extras", "timestamp_text", "date"} <= set(stored.columns)
 
 
+def test_distinct_series_tell_text_from_numbers(spark):
+    # Made-up log lines: the same fields in another order, and a number written as text.
+    time = '"timestamp": "2026-01-01T00:00:01Z"'
+    lines = [f'{{{time}, "count": 5}}', f'{{"count": 5, {time}}}', f'{{{time}, "count": "5"}}']
+    assert [r["series"] for r in logs.distinct_series(logs.log_records(_lines(spark, lines))).collect()] == [2]
+
+
+def test_alert_thresholds_reach_the_stream_job(spark, sf0001):
+    strict = {"error_ratio_threshold": 2.0, "critical_min": 10**6, "traffic_per_minute": 1e9}
+    assert stream_jobs.log_alerts_stream(spark, sf0001, **strict).count() == 0
+    assert log_jobs.log_alerts(spark, sf0001, **strict).count() == 0
+
+
 def test_job_label_from_file_name(spark):
     df = spark.createDataFrame([("/v/a/etl-2026-01-05.log",), ("/v/a/stream-2026.log",), ("/v/etl-x/api.log",)], "p string")
     assert [r[0] for r in df.select(logs.job_label("p")).collect()] == ["etl", "stream", "api"]

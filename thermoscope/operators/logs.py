@@ -348,10 +348,11 @@ def format_lines(records: DataFrame) -> DataFrame:
 def distinct_series(records: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Distinct field sets (all top-level keys with their values) per window and user.
 
-    A field set is the sorted array of the line's key/value pairs, so two lines with
-    the same fields in another key order count once.
+    A field set is the line as JSON with its keys in order, so two lines with the same
+    fields in another key order count once, and the text "5" differs from the number 5.
+    A line that names a key twice counts as written.
     """
-    fields = F.array_sort(F.map_entries(F.from_json("raw", "map<string,string>")))
+    fields = F.coalesce(F.to_json(F.try_parse_json("raw")), "raw")
     return (records.groupBy(_window(window), F.coalesce("user", F.lit("")).alias("user"))
             .agg(F.count_distinct(fields).alias("series"))
             .select(*_window_cols(), "user", "series"))

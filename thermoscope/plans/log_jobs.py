@@ -140,9 +140,10 @@ def log_period_offset(spark: SparkSession, source_dir: str, service: str | None
     return logs.period_offset(records(spark, source_dir), service)
 
 
-def log_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def log_alerts(spark: SparkSession, source_dir: str, error_ratio_threshold: float = 0.05,
+               critical_min: int = 1, traffic_per_minute: float = 100.0) -> DataFrame:
     """Fired alert windows per service: error share, critical records, traffic spikes."""
-    return logs.alerts(records(spark, source_dir))
+    return logs.alerts(records(spark, source_dir), error_ratio_threshold, critical_min, traffic_per_minute)
 
 
 def log_silence(spark: SparkSession, source_dir: str, gap_seconds: float = 120.0) -> DataFrame:

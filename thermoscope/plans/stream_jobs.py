@@ -85,17 +85,19 @@ def log_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_stream.close_open_windows(emitted, tail, log_stream.final_watermark(q))
 
 
-def log_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def log_alerts_stream(spark: SparkSession, source_dir: str, error_ratio_threshold: float = 0.05,
+                      critical_min: int = 1, traffic_per_minute: float = 100.0) -> DataFrame:
     base = run_dir(spark, "log_alerts")
     qs = log_stream.start_log_alerts(spark, source_glob(source_dir, "service_logs"), f"{base}/alerts",
-                                     f"{base}/checkpoint", trigger=BOUNDED)
+                                     f"{base}/checkpoint", trigger=BOUNDED, error_ratio_threshold=error_ratio_threshold,
+                                     critical_min=critical_min, traffic_per_minute=traffic_per_minute)
     _await(qs)
-    rows = batch_records(spark, source_dir)
+    fired = logs.alerts(batch_records(spark, source_dir), error_ratio_threshold, critical_min, traffic_per_minute)
     five_q, one_q = qs
     five = log_stream.close_open_windows(
         spark.read.parquet(f"{base}/alerts/five_minute"),
-        logs.alerts(rows).where("rule != 'traffic'"), log_stream.final_watermark(five_q))
+        fired.where("rule != 'traffic'"), log_stream.final_watermark(five_q))
     one = log_stream.close_open_windows(
         spark.read.parquet(f"{base}/alerts/one_minute"),
-        logs.alerts(rows).where("rule = 'traffic'"), log_stream.final_watermark(one_q))
+        fired.where("rule = 'traffic'"), log_stream.final_watermark(one_q))
     return five.unionByName(one)
