@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _kept(frame: DataFrame) -> DataFrame:
+    """``frame`` checkpointed, without the size estimate of its plan.
+
+    A checkpoint hands that estimate on, and each join multiplies those of its sides. In a loop of
+    joins the number soon has millions of digits, and planning takes forever.
+    """
+    kept, spark = frame.checkpoint()._jdf, frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(kept.toJavaRDD(), kept.schema()), spark)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, label) for every node of ``links`` (a, b): label is the component's smallest node.
 
@@ -19,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         moved = labels.join(around, labels["node"] == around["a"]).select("node", F.col("label").alias("before"), F.least("label", "near").alias("to"))
         ahead = labels.select(F.col("node").alias("at"), F.col("label").alias("next"))
-        stepped = moved.join(ahead, moved["to"] == ahead["at"]).select("node", "before", F.least("to", "next").alias("label")).checkpoint()
+        stepped = _kept(moved.join(ahead, moved["to"] == ahead["at"]).select("node", "before", F.least("to", "next").alias("label")))
         labels = stepped.select("node", "label")
         if stepped.where("label != before").isEmpty():
             return labels

@@ -10,8 +10,8 @@ inequality tells which documents near a border must be in several regions to mis
 2. In a region of few documents, those whose sizes lie in each other's window and that meet in
    enough regions are compared exactly.
 3. A crowded region takes documents as pivots. Whatever is linked to the same pivot is one group
-   and needs no further comparison. The rest chooses pivots of its own, until few enough are left
-   to be compared with the whole region.
+   and needs no further comparison. The documents outside the largest group choose pivots of their
+   own, until few enough are left there to be compared with the whole region.
 
 Equal texts share one node, so copies cost one comparison. Shingles are compared by 64-bit hashes.
 """
@@ -32,7 +32,6 @@ from thermoscope.llm.exact_dedup import normalised
 
 FREQUENT = 500_000
 CLASSES = 128
-FEW = 256
 MEETINGS = 5
 _ENTRIES = "bucket int, nodes binary, sizes binary, counts binary, hashes binary"
 
@@ -44,6 +43,7 @@ class Rule:
     words: int = 5
     percent: int = 80
     crowded: int = 256  # members from which a region takes documents as pivots
+    few: int = 256  # members that are compared with their whole crowded region at once
 
     def shared(self, size: np.ndarray) -> np.ndarray:
         """How many shingles a set of this size has in common with any set it is linked to, at least."""
@@ -196,24 +196,25 @@ def _compared(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
 
 def _crowded_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """Links that connect whatever is linked within crowded regions (region, node)."""
-    pivots, rest = 8, crowds
+    pivots, rest, apart = 8, crowds, crowds  # rest: members not yet compared with their whole region
     while True:
-        chosen = rest.groupBy("region").agg(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(pivots)]).alias("pivots"))
+        chosen = apart.groupBy("region").agg(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(pivots)]).alias("pivots"))
         chosen = chosen.select("region", F.explode(F.array_distinct("pivots")).alias("a")).checkpoint()
         labels = components(links.union(_against_region(chosen, crowds, sets, rule)))
         links = labels.where("node != label").select(F.col("label").alias("a"), F.col("node").alias("b"))  # one link a node says as much
-        labelled = crowds.join(labels, "node", "left").select("region", "node", F.coalesce("label", "node").alias("label"))
+        # A pivot's links are all known now. Of the rest, one group may stay uncompared: the largest of
+        # this round, whichever was largest before, as links between two such groups would be missed.
+        rest = rest.join(chosen.withColumnRenamed("a", "node"), ["region", "node"], "left_anti")
+        labelled = rest.join(labels, "node", "left").select("region", "node", F.coalesce("label", "node").alias("label")).checkpoint()
         sizes = labelled.groupBy("region", "label").agg(F.count("*").alias("n"))
-        main = sizes.groupBy("region").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
-        # A pivot's links are all known now, and so are those within the largest group.
-        apart = labelled.join(main, "region").where("label != main").select("region", "node").join(rest, ["region", "node"], "left_semi")
-        apart = apart.join(chosen.withColumnRenamed("a", "node"), ["region", "node"], "left_anti").checkpoint()
-        apart = apart.join(apart.groupBy("region").agg(F.count("*").alias("left")), "region").checkpoint()
-        few = apart.where(F.col("left") <= FEW).select("region", F.col("node").alias("a"))
+        main = sizes.groupBy("region").agg(F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("left"))
+        apart = labelled.join(main, "region").where("label != main").select("region", "node", "left").checkpoint()
+        few = apart.where(F.col("left") <= rule.few).select("region", F.col("node").alias("a"))
         links = links.union(_against_region(few, crowds, sets, rule))
-        rest = apart.where(F.col("left") > FEW).select("region", "node")
-        if rest.isEmpty():
+        apart = apart.where(F.col("left") > rule.few).select("region", "node")
+        if apart.isEmpty():
             return links
+        rest = labelled.select("region", "node").join(apart.select("region").distinct(), "region", "left_semi")
         pivots = min(2 * pivots, 128)
 
 
