@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.llm import bpe, exact_dedup, jaccard, language, neighbours, packing, passages, quality, sharding, suffixes
+from thermoscope.llm import bpe, divergence, exact_dedup, jaccard, language, neighbours, packing, passages, quality, secrets, sharding, suffixes
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,3 +62,13 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return suffixes.removal_digests(_documents(spark, source_dir), width=400)
+
+
+def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit(_documents(spark, source_dir))
+
+
+def scan_for_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets."""
+    return secrets.span_digests(secrets.find_secrets(_documents(spark, source_dir)))
