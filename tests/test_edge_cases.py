@@ -248,14 +248,14 @@ def test_log_parsing_quarantine_and_dedup(spark):
     assert r["line_no"] == 7 and r["status_code"] is None
     assert r["extras"] == {"count": "3", "city": "Oslo"}
     bad = {x["reason"] for x in logs.quarantined_lines(_lines(spark, lines)).collect()}
-    assert bad == {"not a JSON object", "missing or invalid timestamp"}
+    assert bad == {"not_json_object", "bad_timestamp"}
     ratio = logs.error_ratio(logs.log_records(_lines(spark, lines))).collect()
     assert ratio[0]["errors"] == 1 and ratio[0]["ratio"] == 1.0
 
 
 def test_stored_log_without_valid_lines_reads_as_empty(spark, tmp_path):
     # Made-up line that is no record.
-    logs.write_records(logs.log_records(_lines(spark, ["plain text"])), str(tmp_path / "records"))
+    logs.write_lines(logs.parsed_lines(_lines(spark, ["plain text"])), str(tmp_path / "records"))
     stored = logs.read_records(spark, str(tmp_path / "records"))
     assert stored.count() == 0 and {"ts", "extras", "timestamp_text", "date"} <= set(stored.columns)
 

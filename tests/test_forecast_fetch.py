@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from thermoscope.operators import live
-from thermoscope.sources.forecast import fetch_forecasts, land_forecasts
+from thermoscope.sources.forecast import ask_with, fetch_forecasts, http_transport, land_forecasts
 
 
 def _fake_transport(request):
@@ -26,7 +26,7 @@ def test_fetch_lands_every_point_and_decodes_the_good_ones(spark):
     points = spark.createDataFrame([("Paris", 48.8566, 2.3522), (None, 10.0, 20.0), ("South", -33.9, 151.2)],
                                    "name string, lat double, lon double")
     folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "forecasts")
-    land_forecasts(fetch_forecasts(points, _fake_transport, partitions=2), folder)
+    land_forecasts(fetch_forecasts(points, ask_with(_fake_transport, partitions=2)), folder)
     landed = spark.read.parquet(folder)
     rows = {r["location_name"]: r for r in landed.collect()}
     assert set(rows) == {"Paris", "Lat10.0_Lon20.0", "South"}
@@ -41,3 +41,15 @@ def test_fetch_lands_every_point_and_decodes_the_good_ones(spark):
     assert abs(r["wind_direction"] - 216.86989764584402) < 1e-6
     rejected = {x["location_name"]: x["reason"] for x in live.rejected_forecasts(landed).collect()}
     assert rejected == {"Lat10.0_Lon20.0": "status", "South": "unparseable body"}
+
+
+def test_a_repeated_task_asks_under_the_same_ids_and_each_run_under_new_ones(spark):
+    points = spark.createDataFrame([("a", 50.0, 1.0), ("a", 50.0, 1.0), ("b", 60.0, 1.0)], "name string, lat double, lon double")
+    responses = fetch_forecasts(points, ask_with(_fake_transport, partitions=3))
+    first, again = ({r["fetch_id"] for r in responses.collect()} for _ in range(2))
+    assert first == again and len(first) == 3
+    assert not first & {r["fetch_id"] for r in fetch_forecasts(points, ask_with(_fake_transport)).collect()}
+
+
+def test_an_unreachable_service_is_a_status():
+    assert http_transport("http://127.0.0.1:9/", "made-up key for the test", timeout=1)({"lat": 1.0}) == (504, None)

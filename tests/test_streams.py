@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -17,9 +18,10 @@ from thermoscope.streaming import live as live_stream
 from thermoscope.streaming import logs as log_stream
 
 
-def test_live_scoring_stream_matches_sql(spark, sf001):
-    df = stream_jobs.live_scoring_stream(spark, sf001)
-    assert_same(rows_of_spark(df), rows_of_duck(duck(sf001), sql_for("live_scoring_stream")), df.columns)
+@pytest.mark.parametrize("name", ["live_scoring_stream", "live_monthly_scoring", "live_history_compaction", "live_daily_weather"])
+def test_live_tables_match_sql(spark, sf001, name):
+    df = getattr(stream_jobs, name)(spark, sf001)
+    assert_same(rows_of_spark(df), rows_of_duck(duck(sf001), sql_for(name)), df.columns)
 
 
 def test_forecast_polls_match_sql(spark, sf001):

@@ -30,7 +30,7 @@ SOUTHERN = "Southern"
 EQUATORIAL = "Equatorial"
 
 # RFC 3339 date-time text: date, 'T', time, optional fraction, then 'Z' or an offset.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+RFC3339_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 # A decimal number, with or without an exponent.
 NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -49,6 +49,12 @@ def parse_number(text: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def parse_date(text: Column | str) -> Column:
+    """The date of ``yyyy-MM-dd`` text, null for any other (a cast alone also takes ``2000-01-1T``)."""
+    t = _col(text)
+    return F.when(t.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), t.try_cast("date"))
+
+
 def parse_coordinate(text: Column | str, positive: str, negative: str) -> Column:
     """Degrees from text such as ``57.05N``; ``negative`` suffix negates.
 
@@ -147,9 +153,35 @@ def round_half_away(x: Column | str, places: int) -> Column:
 
 
 def parse_rfc3339(text: Column | str) -> Column:
-    """Instant of RFC 3339 text, null for anything else (``yesterday`` included)."""
+    """Instant of RFC 3339 text, null for anything else (``yesterday`` included).
+
+    ``t`` and ``z`` may be lower case. The offset is applied here, since a cast takes none beyond 18 hours.
+    """
+    t = F.upper(_col(text))
+    local = F.regexp_replace(t, r"(Z|[+-]\d{2}:\d{2})$", "Z").try_cast("timestamp")
+    offset = F.regexp_extract(t, r"([+-])(\d{2}):(\d{2})$", 0)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    signed = F.when(offset == "", F.lit(0)).when(offset.startswith("-"), -minutes).otherwise(minutes)
+    instant = F.timestamp_micros(F.unix_micros(local) - signed.cast("long") * 60_000_000)
+    return F.when(t.rlike(RFC3339_PATTERN), instant)
+
+
+def parse_whole_json(text: Column | str, schema: str) -> Column:
+    """``text`` read by ``schema`` if it is one whole JSON value of that kind; null for any other text.
+
+    The parser stops after the first value. So the text is wrapped in an object whose last field is
+    the text's own hash: it is reached only if nothing but white space follows the text's value.
+    """
     t = _col(text)
-    return F.when(t.rlike(RFC3339_PATTERN), t.try_cast("timestamp"))
+    mark = F.xxhash64(t).cast("string")
+    wrapped = F.concat(F.lit('{"text":'), t, F.lit(',"end":"'), mark, F.lit('"}'))
+    parsed = F.from_json(wrapped, f"text {schema}, end string", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(parsed["end"] == mark, parsed["text"])
+
+
+def json_number(value: Column) -> Column:
+    """A variant as double if it is a JSON number; null for text, true, lists and the like."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))
 
 
 def parse_iso_utc(text: Column | str) -> Column:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoscope.functions.columns import is_finite, parse_coordinate, parse_number, score_columns
+from thermoscope.functions.columns import is_finite, parse_coordinate, parse_date, parse_number, score_columns
+from thermoscope.storage import path_exists, read_by, write_by
 
 STATION_KEYS = ["City", "Country", "Latitude", "Longitude"]
 CITY_KEYS = ["City", "Country"]
@@ -53,12 +54,10 @@ def clean_monthly(monthly: DataFrame) -> DataFrame:
     a finite number (empty, ``NaN``, ``n/a``). Repeated rows are kept.
     """
     temperature = parse_number("AverageTemperature")
-    dt = F.col("dt")
-    date = F.when(dt.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), dt.try_cast("date"))  # the cast alone also takes 2000-01-1T
     return (
         monthly
         .select(
-            date.alias("date"),
+            parse_date("dt").alias("date"),
             temperature.alias("AverageTemperature"),
             "City", "Country", "Latitude", "Longitude",
         )
@@ -144,9 +143,8 @@ def write_history(history: DataFrame, path: str) -> None:
     (few small files). Rows are sorted within files by city, station and year so
     lookups by city or year skip row groups.
     """
-    (history.hint("rebalance", "Country")
-     .sortWithinPartitions("Country", "City", "latitude_numeric", "longitude_numeric", "year")
-     .write.mode("overwrite").partitionBy("Country").parquet(path))
+    write_by(history.hint("rebalance", "Country")
+             .sortWithinPartitions("Country", "City", "latitude_numeric", "longitude_numeric", "year"), "Country", path)
 
 
 def read_history(spark, path: str, missing_ok: bool = False) -> DataFrame:
@@ -155,11 +153,9 @@ def read_history(spark, path: str, missing_ok: bool = False) -> DataFrame:
     A missing path raises, unless ``missing_ok``, which gives an empty table of the
     history schema instead.
     """
-    if missing_ok:
-        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
-            return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    if missing_ok and not path_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+    return read_by(spark, HISTORY_SCHEMA, "Country", path).select(*HISTORY_COLUMNS)
 
 
 def station_baseline(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -175,3 +171,33 @@ def station_baseline(history: DataFrame, keys: list[str] | None = None) -> DataF
              F.stddev_samp("temperature").alias("stddev_temperature"))
         .where(F.col("stddev_temperature").isNotNull())
     )
+
+
+def quality_report(monthly: DataFrame, min_rows: int = 6) -> DataFrame:
+    """Per country: what the history build drops and why, and which input repeats or contradicts itself.
+
+    One scan; the rows are counted in ever coarser groups: equal rows, a station's month, a station's
+    year, a country. Each step combines before it shuffles.
+    """
+    date = parse_date("dt")
+    temperature = parse_number("AverageTemperature")
+    rows = monthly.groupBy(*monthly.columns).agg(F.count(F.lit(1)).alias("n"))
+    located = with_coordinates(rows).withColumns({"_date": date, "_t": F.when(is_finite(temperature), temperature)})
+    dated, valid = F.col("_date").isNotNull(), F.col("_date").isNotNull() & F.col("_t").isNotNull()
+    unplaced = F.col("latitude_numeric").isNull() | F.col("longitude_numeric").isNull()
+
+    def rows_where(condition) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    counts = ["total_rows", "bad_date", "bad_temperature", "valid_rows", "no_coordinates", "repeated_rows"]
+    months = located.groupBy("Country", "City", "Latitude", "Longitude", "_date").agg(
+        F.sum("n").alias("total_rows"), rows_where(~dated).alias("bad_date"),
+        rows_where(dated & ~valid).alias("bad_temperature"), rows_where(valid).alias("valid_rows"),
+        rows_where(valid & unplaced).alias("no_coordinates"), F.sum(F.col("n") - 1).alias("repeated_rows"),
+        (F.max(F.when(valid, F.col("_t"))) > F.min(F.when(valid, F.col("_t")))).alias("_conflict"))
+    years = months.groupBy("Country", "City", "Latitude", "Longitude", F.year("_date").alias("_year")).agg(
+        *[F.sum(c).alias(c) for c in counts], F.count_if("_conflict").alias("conflicting_months"))
+    return years.groupBy("Country").agg(
+        *[F.sum(c).alias(c) for c in counts], F.sum("conflicting_months").alias("conflicting_months"),
+        F.count_if(F.col("valid_rows") > 0).alias("station_years"),
+        F.count_if((F.col("valid_rows") > 0) & (F.col("valid_rows") < min_rows)).alias("short_station_years"))

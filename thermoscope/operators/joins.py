@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +25,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     if stored.count() <= max_rows:
         return big.join(F.broadcast(stored), on=on, how=how)
     return big.join(stored, on=on, how=how)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, which stay as single columns; nulls are equal."""
+    other = right.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    same = reduce(and_, [left[k].eqNullSafe(other[f"_other_{k}"]) for k in keys])
+    return left.join(other, same).drop(*[f"_other_{k}" for k in keys])

@@ -1,8 +1,8 @@
 """Live weather: decode forecast responses, score readings and polls, summarise.
 
-Forecast bodies are JSON objects of parallel arrays; only the first step is used.
-Decoding is ``from_json`` into a declared struct plus ``get(array, 0)``, so bad bodies
-yield nulls instead of failing the job, and no Python runs per row.
+Forecast bodies are JSON objects of parallel arrays. Each array element is typed on its
+own, so a bad one is null and costs neither the reading nor the job, and no Python runs
+per row.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import types as T
 
 from thermoscope.functions.columns import (
     hemisphere,
+    is_finite,
+    json_number,
     kelvin_to_celsius,
     latitude_band,
     parse_iso_utc,
+    parse_whole_json,
     point_name,
     round_half_away,
     score_columns,
@@ -23,23 +26,14 @@ from thermoscope.functions.columns import (
     wind_direction,
     wind_speed,
 )
-from thermoscope.operators.history import station_baseline
-from thermoscope.operators.joins import join_small
+from thermoscope.operators.history import clean_monthly, station_baseline, with_coordinates
+from thermoscope.operators.joins import join_on_keys, join_small
 from thermoscope.sources.tables import WEATHER_POLLS_SCHEMA
 from thermoscope.operators.nearest import nearest_match, require_any
 
 # Forecast body: epoch-millisecond steps and one array per measure (surface level).
-FORECAST_BODY_SCHEMA = T.StructType([
-    T.StructField("ts", T.ArrayType(T.DoubleType())),
-    T.StructField("temp-surface", T.ArrayType(T.DoubleType())),
-    T.StructField("wind_u-surface", T.ArrayType(T.DoubleType())),
-    T.StructField("wind_v-surface", T.ArrayType(T.DoubleType())),
-    T.StructField("pressure-surface", T.ArrayType(T.DoubleType())),
-    T.StructField("rh-surface", T.ArrayType(T.DoubleType())),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-# Bodies that are not JSON objects of this shape land in the corrupt-record field.
-BODY_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+MEASURES = ["temp-surface", "wind_u-surface", "wind_v-surface", "pressure-surface", "rh-surface"]
+FORECAST_BODY = "struct<" + ", ".join(f"`{key}`: variant" for key in ["ts", *MEASURES]) + ">"
 
 READING_COLUMNS = ["timestamp", "location_name", "latitude", "longitude", "temperature", "wind_speed",
                    "wind_direction", "pressure", "humidity", "weather_condition"]
@@ -50,6 +44,10 @@ LIVE_HISTORY_COLUMNS = [
     "date", "City", "Country", "latitude_numeric", "longitude_numeric", "temperature",
     "historical_mean_temperature", "historical_stddev_temperature", "temperature_zscore", "is_anomaly",
     "anomaly_status", "location_name", "timestamp", "wind_u", "wind_v", "pressure", "humidity"]
+MONTHLY_COLUMNS = [
+    "date", "month", "City", "Country", "latitude_numeric", "longitude_numeric", "temperature", "month_mean",
+    "month_stddev", "temperature_zscore", "is_anomaly", "anomaly_status", "location_name", "timestamp", "wind_u",
+    "wind_v", "pressure", "humidity"]
 
 
 def watch_locations(points: DataFrame) -> DataFrame:
@@ -58,7 +56,8 @@ def watch_locations(points: DataFrame) -> DataFrame:
 
 
 def _first(body: str, key: str) -> F.Column:
-    return F.get(F.col(f"{body}.`{key}`"), 0)
+    """The first element of an array if it is a number."""
+    return json_number(F.try_variant_get(F.col(f"{body}.`{key}`"), "$[0]", "variant"))
 
 
 def decode_forecasts(payloads: DataFrame) -> DataFrame:
@@ -66,11 +65,11 @@ def decode_forecasts(payloads: DataFrame) -> DataFrame:
 
     Adds ``_ok`` (true when the response yields a reading) and ``_reason`` for the rest.
     """
-    parsed = payloads.withColumn("_b", F.from_json("body", FORECAST_BODY_SCHEMA, BODY_OPTIONS))
+    parsed = payloads.withColumn("_b", parse_whole_json("body", FORECAST_BODY))
     ts0 = _first("_b", "ts")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull(), F.lit("unparseable body"))
+        .when(F.col("_b").isNull(), F.lit("unparseable body"))
         .when(ts0.isNull(), F.lit("no forecast step"))
     )
     return parsed.select(
@@ -210,24 +209,29 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return polls.withColumn("poll_ts", parse_iso_utc("poll_time"))
 
 
-def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0,
-                materialize: bool = True) -> DataFrame:
-    """Live-history rows: each poll (repeats kept) scored against its nearest station.
+def match_stations(points: DataFrame, stations: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+    """Each row of ``points`` with ``match``, its nearest station by planar distance; null without coordinates.
 
     Matching runs once per distinct coordinate; the matches (one row per location)
-    are joined back to the polls by a size-checked broadcast, so the poll table is
-    never shuffled for it. Pass ``materialize=False`` when ``stations`` is already a
-    stored table.
+    are joined back by a size-checked broadcast, so ``points`` is never shuffled for it.
     """
-    stations = _stored(stations, materialize)
-    parsed = parse_polls(polls)
     matches = nearest_match(
-        parsed, stations, point_lat="latitude", point_lon="longitude", station_lat="latitude_numeric",
+        points, stations, point_lat=latitude, point_lon=longitude, station_lat="latitude_numeric",
         station_lon="longitude_numeric",
         tie_keys=["City", "Country", "latitude_numeric", "longitude_numeric"],
         carry=["mean_temperature", "stddev_temperature"])
+    return join_small(points, matches, on=[latitude, longitude], how="left")
+
+
+def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0,
+                materialize: bool = True) -> DataFrame:
+    """Live-history rows: each poll (repeats kept) scored against its nearest station.
+
+    Pass ``materialize=False`` when ``stations`` is already a stored table.
+    """
+    stations = _stored(stations, materialize)
     m = F.col("match")
-    out = join_small(parsed, matches, on=["latitude", "longitude"], how="left").select(
+    out = match_stations(parse_polls(polls), stations).select(
         utc_date("poll_ts").alias("date"),
         m.City.alias("City"), m.Country.alias("Country"),
         F.col("latitude").alias("latitude_numeric"), F.col("longitude").alias("longitude_numeric"),
@@ -240,6 +244,120 @@ def score_polls(polls: DataFrame, stations: DataFrame, threshold: float = 2.0,
     return require_any(out, stations)
 
 
+def month_baseline(monthly: DataFrame) -> DataFrame:
+    """Per station and calendar month: mean and sample spread over all valid months of the raw export."""
+    return (with_coordinates(clean_monthly(monthly))
+            .groupBy("City", "Country", "latitude_numeric", "longitude_numeric", "month")
+            .agg(F.avg("AverageTemperature").alias("month_mean"), F.stddev_samp("AverageTemperature").alias("month_stddev")))
+
+
+def _with_month(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """``rows`` with their matched station's statistics for their ``month``; null without any."""
+    keys = ["City", "Country", "latitude_numeric", "longitude_numeric"]
+    same = F.col("month") == F.col("_month")
+    for key in keys:
+        same = same & F.col(f"match.{key}").eqNullSafe(F.col(f"_{key}"))
+    return rows.join(months.withColumnsRenamed({k: f"_{k}" for k in [*keys, "month"]}), same, "left")
+
+
+def score_polls_by_month(polls: DataFrame, stations: DataFrame, months: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Each poll (repeats kept) against its nearest station's history for the same calendar month.
+
+    ``stations`` and ``months`` (:func:`month_baseline`) are stored tables. Yearly means
+    spread little, so against them every summer and winter day would look unusual.
+    """
+    dated = parse_polls(polls).withColumn("date", utc_date("poll_ts"))
+    scored = _with_month(match_stations(dated, stations).withColumn("month", F.month("date")), months)
+    out = scored.select(
+        "date", "month", F.col("match.City").alias("City"), F.col("match.Country").alias("Country"),
+        F.col("latitude").alias("latitude_numeric"), F.col("longitude").alias("longitude_numeric"),
+        F.col("temperature_celsius").alias("temperature"), "month_mean", "month_stddev",
+        *score_columns("temperature_celsius", "month_mean", "month_stddev", threshold),
+        "location_name", F.col("poll_ts").alias("timestamp"), "wind_u", "wind_v", "pressure", "humidity")
+    return require_any(out, stations)
+
+
+def forecast_steps(payloads: DataFrame) -> DataFrame:
+    """Every step of every accepted response: fetch, point, ``step`` (epoch ms) and the measures at its place.
+
+    An element that is no number is null, as is what a shorter or missing array lacks. Steps
+    whose time is no number are left out.
+    """
+    accepted = decode_forecasts(payloads).where("_ok")
+    lists = accepted.withColumns({f"_l{i}": F.col(f"_b.`{key}`").try_cast("array<variant>") for i, key in enumerate(MEASURES)})
+    steps = lists.select("*", F.posexplode(F.col("_b.ts").try_cast("array<variant>")).alias("_at", "_ts"))
+    names = ["temperature", "wind_u", "wind_v", "pressure", "humidity"]
+    return steps.select(
+        "fetch_id", "fetched_at", point_name("location_name", "latitude", "longitude").alias("location_name"),
+        "latitude", "longitude", "body", _first("_b", "ts").alias("first_step"), json_number(F.col("_ts")).alias("step"),
+        *[json_number(F.get(f"_l{i}", "_at")).alias(name) for i, name in enumerate(names)],
+    ).where(F.col("step").isNotNull())
+
+
+def forecast_outlook(payloads: DataFrame, stations: DataFrame, months: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """The weather ahead: every step of each point's latest accepted forecast, scored by calendar month."""
+    keys = ["location_name", "latitude", "longitude"]
+    accepted = decode_forecasts(payloads).where("_ok")
+    point = [point_name("location_name", "latitude", "longitude").alias("location_name"), "latitude", "longitude"]
+    latest = accepted.select(*point, "fetched_at", "fetch_id").groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_f"))
+    steps = forecast_steps(payloads.join(latest.select(F.col("_f.fetch_id").alias("fetch_id")), "fetch_id", "left_semi"))
+    steps = steps.withColumns({"timestamp": F.timestamp_millis(F.col("step").cast("long")),
+                               "temperature_celsius": kelvin_to_celsius("temperature")})
+    scored = _with_month(match_stations(steps.withColumn("month", F.month(utc_date("timestamp"))), stations), months)
+    out = scored.select(
+        *keys, "timestamp", "temperature_celsius", wind_speed("wind_u", "wind_v").alias("wind_speed"),
+        wind_direction("wind_u", "wind_v").alias("wind_direction"), "pressure", "humidity",
+        F.col("match.City").alias("City"), F.col("match.Country").alias("Country"), "month_mean", "month_stddev",
+        *score_columns("temperature_celsius", "month_mean", "month_stddev", threshold))
+    return require_any(out, stations)
+
+
+def forecast_accuracy(payloads: DataFrame, polls: DataFrame) -> DataFrame:
+    """How far forecast temperatures were off, by hours since the forecast's first step.
+
+    Equal bodies for one point count once, as do equal polls. A forecast is compared with the mean
+    observed temperature of exactly its point and time.
+    """
+    steps = forecast_steps(payloads.where("status = 200").dropDuplicates(["latitude", "longitude", "body"])).where(F.col("temperature").isNotNull())
+    ahead = steps.select("latitude", "longitude", F.timestamp_millis(F.col("step").cast("long")).alias("_time"),
+                         ((F.col("step") - F.col("first_step")) / 3_600_000.0).alias("lead_hours"),
+                         kelvin_to_celsius("temperature").alias("_forecast"))
+    seen = (polls.distinct().where(is_finite("temperature_celsius"))
+            .groupBy("latitude", "longitude", parse_iso_utc("timestamp").alias("_time"))
+            .agg(F.avg("temperature_celsius").alias("_observed")))
+    error = F.col("_forecast") - F.col("_observed")
+    return (ahead.join(seen, ["latitude", "longitude", "_time"]).groupBy("lead_hours")
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_abs_error"), F.sqrt(F.avg(error * error)).alias("rmse")))
+
+
+# What is kept of a place's day: enough to add more polls later, and to take every statistic from.
+DAY_KEYS = ["location_name", "latitude", "longitude", "date"]
+DAY_MEASURES = ["temp", "wind", "pressure", "humidity"]
+
+
+def daily_parts(polls: DataFrame) -> DataFrame:
+    """Counts, sums and extremes per place and UTC day; polls without a valid time are left out."""
+    wind = wind_speed("wind_u", "wind_v")
+    rows = parse_polls(polls).where(F.col("poll_ts").isNotNull()).select(
+        "location_name", "latitude", "longitude", utc_date("poll_ts").alias("date"),
+        F.col("temperature_celsius").alias("temp"), wind.alias("wind"), "pressure", "humidity")
+    return rows.groupBy(*DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("polls"),
+        *[f(m).alias(f"{name}_{m}") for m in DAY_MEASURES for name, f in (("n", F.count), ("sum", F.sum), ("min", F.min), ("max", F.max))])
+
+
+def daily_weather(parts: DataFrame) -> DataFrame:
+    """One weather record per place and day from any number of :func:`daily_parts` of it."""
+    whole = parts.groupBy(*DAY_KEYS).agg(
+        F.sum("polls").alias("polls"),
+        *[f(f"{name}_{m}").alias(f"{name}_{m}") for m in DAY_MEASURES
+          for name, f in (("n", F.sum), ("sum", F.sum), ("min", F.min), ("max", F.max))])
+    avg = lambda m: (F.col(f"sum_{m}") / F.nullif(F.col(f"n_{m}"), F.lit(0))).alias(f"avg_{m}")
+    return whole.select(*DAY_KEYS, "polls", avg("temp"), "min_temp", "max_temp", avg("wind"), "max_wind",
+                        avg("pressure"), avg("humidity"))
+
+
 def current_weather(snapshot: DataFrame, text: str | None = None) -> DataFrame:
     """Snapshot rows whose location name contains ``text`` (case-sensitive, literal)."""
     return snapshot if text is None else snapshot.where(F.col("location_name").contains(F.lit(text)))

@@ -8,11 +8,15 @@ frames where the operation allows it (filters, windowed counts).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoscope.functions.columns import parse_rfc3339, utc_date
+from thermoscope.functions.columns import is_finite, parse_number, parse_rfc3339, parse_whole_json, utc_date
+from thermoscope.operators.joins import join_on_keys
+from thermoscope.operators.quantiles import exact_quantile
 
 # Known JSON fields and the record column each becomes.
 FIELD_COLUMNS = [
@@ -33,13 +37,26 @@ FIELD_COLUMNS = [
     ("duration_ms", "duration_ms", T.DoubleType()),
     ("error_type", "error_type", T.StringType()),
 ]
-LINE_SCHEMA = T.StructType([T.StructField(k, t) for k, _, t in FIELD_COLUMNS])
+NUMBER_SCHEMA = T.StructType([T.StructField(k, t) for k, _, t in FIELD_COLUMNS if t != T.StringType()])
 KNOWN_KEYS = [k for k, _, _ in FIELD_COLUMNS]
 
 RECORD_COLUMNS = ["file", "job", "ts", "level", "service", "logger", "message", "module", "function", "line_no",
                   "trace_id", "user", "exception", "method", "request_path", "status_code", "duration_ms",
                   "error_type", "extras", "raw"]
 
+# What is stored of every distinct line: a record, or what is wrong with the line. The UTC ``date``
+# is null for a rejected line.
+STORED_SCHEMA = T.StructType(
+    [T.StructField("file", T.StringType()), T.StructField("job", T.StringType()), T.StructField("ts", T.TimestampType())]
+    + [T.StructField(c, t) for _, c, t in FIELD_COLUMNS if c != "timestamp_text"]
+    + [T.StructField("extras", T.MapType(T.StringType(), T.StringType())), T.StructField("raw", T.StringType()),
+       T.StructField("timestamp_text", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("date", T.DateType())])
+
+# Why a line is no record.
+NOT_JSON_OBJECT = "not_json_object"
+BAD_TIMESTAMP = "bad_timestamp"
+
 # File-name prefixes that label a log file's job; anything else is the api.
 JOB_PREFIXES = [("etl-", "etl"), ("stream-", "stream")]
 DEFAULT_JOB = "api"
@@ -56,50 +73,59 @@ def job_label(path: Column | str) -> Column:
     return expr.otherwise(F.lit(DEFAULT_JOB))
 
 
+def _text_field(fields: str, key: str) -> Column:
+    """A field's value if it is JSON text. Only texts that a number, list or object could have too are looked up again."""
+    value = F.try_element_at(fields, F.lit(key))
+    typed = F.try_variant_get(F.try_parse_json("raw"), f"$.{key}", "variant")
+    return (F.when(~value.rlike(r"^(-?\d|[\[{]|true$|false$)"), value)
+            .when(F.schema_of_variant(typed) == "STRING", value))
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parse: record columns plus ``timestamp_text`` and ``reason``.
 
-    ``reason`` is null for a record and names the defect otherwise (not a JSON object,
-    or no RFC 3339 ``timestamp``). Works on streaming frames.
+    ``reason`` is null for a record. Otherwise it is ``not_json_object`` (plain or cut text, another
+    JSON value, text after the object) or ``bad_timestamp`` (no RFC 3339 text), and the record's own
+    fields are null. A field of the wrong type is null. Works on streaming frames.
     """
-    obj = F.from_json("line", "map<string,string>")
-    parsed = lines.select(
-        F.col("path").alias("file"), F.col("line").alias("raw"),
-        obj.alias("_m"), F.from_json("line", LINE_SCHEMA).alias("_s"))
-    ts = parse_rfc3339(F.col("_s.timestamp"))
-    reason = (F.when(F.col("_m").isNull(), F.lit("not a JSON object"))
-              .when(ts.isNull(), F.lit("missing or invalid timestamp")))
-    extras = F.map_filter("_m", lambda k, v: ~k.isin(*KNOWN_KEYS))
+    parsed = lines.select(F.col("path").alias("file"), F.col("line").alias("raw"), parse_whole_json("line", "map<string,string>").alias("_m"),
+                          F.from_json("line", NUMBER_SCHEMA).alias("_n"))
+    parsed = parsed.withColumn("ts", parse_rfc3339(F.try_element_at("_m", F.lit("timestamp"))))
+    good = F.col("ts").isNotNull()
+    reason = F.when(F.col("_m").isNull(), F.lit(NOT_JSON_OBJECT)).when(~good, F.lit(BAD_TIMESTAMP))
+
+    def field(key: str, kind: T.DataType) -> Column:
+        if kind == T.StringType():
+            return _text_field("_m", key)
+        number = F.col(f"_n.`{key}`")
+        return F.when(is_finite(number), number) if kind == T.DoubleType() else number
+
+    extras = F.transform_values(F.map_filter("_m", lambda k, v: ~k.isin(*KNOWN_KEYS)), lambda k, v: F.coalesce(v, F.lit("null")))
     return parsed.select(
-        "file", job_label("file").alias("job"), ts.alias("ts"),
-        *[F.col(f"_s.`{k}`").alias(c) for k, c, _ in FIELD_COLUMNS if c != "timestamp_text"],
-        extras.alias("extras"), "raw",
-        F.col("_s.timestamp").alias("timestamp_text"), reason.alias("reason"),
+        "file", job_label("file").alias("job"), "ts",
+        *[F.when(good, field(k, t)).alias(c) for k, c, t in FIELD_COLUMNS if c != "timestamp_text"],
+        F.when(good, extras).alias("extras"), "raw",
+        F.when(good, F.try_element_at("_m", F.lit("timestamp"))).alias("timestamp_text"), reason.alias("reason"),
     )
 
 
-def log_records(lines: DataFrame) -> DataFrame:
-    """Typed records of valid lines; a line repeated verbatim in one file counts once.
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line of a file once, as a record or with the reason against it.
 
     The repeat removal is a shuffle on ``(file, raw)``: hashing the whole line spreads
     even one very large file evenly over tasks.
     """
-    return (parse_log_lines(lines.dropDuplicates(["path", "line"]))
-            .where(F.col("reason").isNull()).select(*RECORD_COLUMNS, "timestamp_text"))
+    return parse_log_lines(lines.dropDuplicates(["path", "line"]))
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not records, with their file and the reason.
+def log_records(lines: DataFrame) -> DataFrame:
+    """Typed records of valid lines; a line repeated verbatim in one file counts once."""
+    return parsed_lines(lines).where(F.col("reason").isNull()).drop("reason")
 
-    One untyped parse decides it (an object, and a valid ``timestamp`` text), so the
-    typed decoding of the good lines is not repeated here.
-    """
-    obj = F.from_json("line", "map<string,string>")
-    parsed = lines.select(F.col("path").alias("file"), F.col("line").alias("raw"), obj.alias("_m"))
-    reason = (F.when(F.col("_m").isNull(), F.lit("not a JSON object"))
-              .when(parse_rfc3339(F.try_element_at("_m", F.lit("timestamp"))).isNull(),
-                    F.lit("missing or invalid timestamp")))
-    return parsed.select("file", "raw", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines that are not records, with their file and the reason."""
+    return parsed_lines(lines).where(F.col("reason").isNotNull()).select("file", "raw", "reason")
 
 
 def records_only(records: DataFrame) -> DataFrame:
@@ -108,8 +134,10 @@ def records_only(records: DataFrame) -> DataFrame:
 
 def field_text(name: str) -> Column:
     """A record field as text: a record column or else an extras key; absent gives ``''``."""
-    if name == "duration_ms":
-        value = F.regexp_replace(F.col(name).cast("string"), r"\.0$", "")  # whole numbers as JSON writes them
+    if name == "duration_ms":  # in plain notation, whole numbers without a fraction
+        number = F.col(name)
+        plain = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+        value = F.coalesce(plain, number.cast("string"))
     elif name in set(RECORD_COLUMNS) - {"extras"}:
         value = F.col(name).cast("string")
     elif name == "path":
@@ -147,7 +175,7 @@ def field_filter(records: DataFrame, tests: list[tuple[str, str, object]], servi
             full = text.rlike(rf"\A(?:{value})\z")
             cond = full if op == "=~" else ~full
         elif op in (">", ">=", "<", "<="):
-            num = text.try_cast("double")
+            num = parse_number(text)
             lit = F.lit(float(value))
             cond = {">": num > lit, ">=": num >= lit, "<": num < lit, "<=": num <= lit}[op]
             cond = F.coalesce(cond, F.lit(False))
@@ -207,6 +235,11 @@ def _window_cols() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def _spread_window(size: str) -> list[Column]:
+    w = _window(size)
+    return [w["start"].alias("window_start"), w["end"].alias("window_end")]
+
+
 def log_counts(records: DataFrame, window: str = "5 minutes", field: str | None = None,
                service: str | None = None) -> DataFrame:
     """Records per window and field value (``''`` when absent; null without a field)."""
@@ -242,6 +275,74 @@ def error_ratio(records: DataFrame, window: str = "5 minutes", service: str | No
             .select(*_window_cols(), "total", "errors", (F.col("errors") / F.col("total")).alias("ratio")))
 
 
+def error_volume(records: DataFrame, window_seconds: int = 300, slide_seconds: int = 60, per_second: float = 10.0) -> DataFrame:
+    """Error lines per service in overlapping windows, and whether they come faster than ``per_second``.
+
+    Windows start at every multiple of the slide. Lines are first counted in panes, the longest
+    stretches of time that no window boundary cuts, and the windows add up panes. So each line is
+    counted once, however many windows cover it.
+    """
+    pane = math.gcd(window_seconds, slide_seconds)
+    panes = (records.where(is_error_line())
+             .groupBy("service", (F.floor(F.unix_micros("ts") / F.lit(pane * 1_000_000)) * pane).alias("_pane")).count())
+    first = F.floor((F.col("_pane") - window_seconds) / F.lit(slide_seconds)) + 1
+    last = F.floor(F.col("_pane") / F.lit(slide_seconds))
+    starts = F.when(first <= last, F.sequence(first, last))
+    rate = F.col("errors") / F.lit(float(window_seconds))
+    start = F.col("_window") * slide_seconds
+    return (panes.select("service", "count", F.explode(starts).alias("_window"))
+            .groupBy("service", "_window").agg(F.sum("count").alias("errors"))
+            .select("service", F.timestamp_seconds(start).alias("window_start"),
+                    F.timestamp_seconds(start + window_seconds).alias("window_end"),
+                    "errors", rate.alias("errors_per_second"), (rate > per_second).alias("alert")))
+
+
+def endpoint_health(records: DataFrame, q: float = 0.95) -> DataFrame:
+    """Per day and endpoint: finished requests, failures, rejections, users and durations.
+
+    A finished request has a method, a path and a duration. It failed with an error type or a status
+    of 500 or more; else it was rejected with a status of 400 to 499.
+    """
+    keys = ["date", "service", "method", "request_path"]
+    done = (records.where(F.col("method").isNotNull() & F.col("request_path").isNotNull() & F.col("duration_ms").isNotNull())
+            .withColumn("date", utc_date("ts")))
+    failed = F.col("error_type").isNotNull() | F.coalesce(F.col("status_code") >= 500, F.lit(False))
+    counts = done.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(failed).alias("failed"),
+        F.count_if(~failed & F.col("status_code").between(400, 499)).alias("rejected"),
+        F.count_distinct("user").alias("users"), F.avg("duration_ms").alias("avg_duration_ms"))
+    slow = exact_quantile(done, keys, "duration_ms", q).withColumnRenamed("quantile", "p95_duration_ms")
+    return join_on_keys(counts, slow, keys)
+
+
+def request_traces(records: DataFrame) -> DataFrame:
+    """Each traced call rebuilt from its lines: span, errors, who and what took part, requests left unanswered.
+
+    A record with a method and a path tells of a request's end if it has a duration, else of its
+    arrival. Arrivals are set against ends per method and path. Both steps combine before they
+    shuffle, so a trace with very many lines is never held in one place.
+    """
+    request = F.col("method").isNotNull() & F.col("request_path").isNotNull()
+    end = request & F.col("duration_ms").isNotNull()
+    failed = end & (F.col("error_type").isNotNull() | F.coalesce(F.col("status_code") >= 500, F.lit(False)))
+    parts = (records.where(F.col("trace_id") != "")
+             .groupBy("trace_id", F.when(request, F.struct("method", "request_path")).alias("_request"))
+             .agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"), F.count(F.lit(1)).alias("_records"),
+                  F.count_if(F.col("level").isin("ERROR", "CRITICAL")).alias("_errors"),
+                  F.collect_set("service").alias("_services"), F.collect_set("user").alias("_users"),
+                  F.count_if(end).alias("_ends"), F.count_if(failed).alias("_failed"), F.count_if(request & ~end).alias("_arrivals")))
+    names = lambda lists: F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
+    return (parts.groupBy("trace_id")
+            .agg(F.min("_from").alias("started_at"), F.max("_to").alias("last_seen_at"),
+                 F.sum("_records").alias("records"), F.sum("_errors").alias("errors"),
+                 names("_services").alias("services"), names("_users").alias("users"),
+                 F.sum("_ends").alias("finished"), F.sum("_failed").alias("failed"),
+                 F.sum(F.greatest(F.lit(0), F.col("_arrivals") - F.col("_ends"))).alias("unanswered"))
+            .select("trace_id", "started_at", "last_seen_at",
+                    ((F.unix_micros("last_seen_at") - F.unix_micros("started_at")) / 1000.0).alias("elapsed_ms"),
+                    "records", "errors", "services", "users", "finished", "failed", "unanswered"))
+
+
 def top_errors(records: DataFrame, window: str = "1 hour", k: int = 5, service: str | None = None) -> DataFrame:
     """The ``k`` most frequent error messages per window (ties: message ascending, nulls last)."""
     counts = (_by_service(records, service).where(is_error_line())
@@ -253,11 +354,11 @@ def top_errors(records: DataFrame, window: str = "1 hour", k: int = 5, service:
 
 def latency(records: DataFrame, window: str = "5 minutes", q: float = 0.95, service: str | None = None) -> DataFrame:
     """Exact mean and q-quantile (linear interpolation) of ``duration_ms`` per window."""
-    return (_by_service(records, service).where(F.col("duration_ms").isNotNull())
-            .groupBy(_window(window))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_ms").alias("avg_duration_ms"),
-                 F.percentile("duration_ms", q).alias("p95_duration_ms"))
-            .select(*_window_cols(), "n", "avg_duration_ms", "p95_duration_ms"))
+    timed = _by_service(records, service).where(F.col("duration_ms").isNotNull()).select(*_spread_window(window), "duration_ms")
+    keys = ["window_start", "window_end"]
+    means = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("duration_ms").alias("avg_duration_ms"))
+    slow = exact_quantile(timed, keys, "duration_ms", q).withColumnRenamed("quantile", "p95_duration_ms")
+    return join_on_keys(means, slow, keys).select(*keys, "n", "avg_duration_ms", "p95_duration_ms")
 
 
 def latency_approx(records: DataFrame, window: str = "5 minutes", q: float = 0.95, service: str | None = None,
@@ -373,23 +474,31 @@ def retention(records: DataFrame, as_of: str = "2026-02-01T00:00:00Z", hours: in
     return records.where(F.col("ts") >= start)
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Store records partitioned by UTC event day (``date``), replacing earlier output.
+def write_lines(parsed: DataFrame, path: str) -> None:
+    """Store parsed lines partitioned by UTC event day (``date``); rejected lines have a folder of their own.
 
     ``rebalance`` on the day lets adaptive execution split a busy day over several
     write tasks and merge quiet ones, so files stay near the target size.
     """
-    (records.withColumn("date", utc_date("ts"))
+    (parsed.withColumn("date", utc_date("ts"))
      .hint("rebalance", "date")
      .sortWithinPartitions("date", "service", "ts")
      .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
-def read_records(spark, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored line: records and rejected ones."""
+    return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Stored records (with ``timestamp_text`` and the UTC ``date`` partition column).
 
-    Time-range queries use ``date`` to skip whole day folders. The schema is declared,
-    since a table without records has no file to take it from.
+    Time-range queries use ``date`` to skip whole day folders.
     """
-    schema = log_records(spark.createDataFrame([], "path string, line string")).schema.add("date", "date")
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return read_lines(spark, path).where(F.col("date").isNotNull()).drop("reason")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Stored lines that are not records: file, raw and reason."""
+    return read_lines(spark, path).where(F.col("date").isNull()).select("file", "raw", "reason")

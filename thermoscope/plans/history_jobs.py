@@ -9,17 +9,12 @@ under the session's shared folder and reuses it while the input is unchanged.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import history as h
 from thermoscope.operators import monthly, reports, trends
 from thermoscope.sources.tables import read_station_months_csv, read_table, table_path
-from thermoscope.storage import run_dir, shared_dir
-
-_stored_lock = threading.Lock()
-_stored_paths: dict[tuple, str] = {}
+from thermoscope.storage import replace_copy, run_dir, stored_once
 
 
 def history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,38 +24,19 @@ def history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_history(spark: SparkSession, source_dir: str, path: str | None = None) -> str:
     """Build history and write it partitioned by ``Country``; returns the path."""
+    own = path is None
     path = path or f"{run_dir(spark, 'history')}/history"
     h.write_history(history(spark, source_dir), path)
-    return path
-
-
-def input_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Sizes and modification times of the files under ``path`` (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    out = []
-    while files.hasNext():
-        f = files.next()
-        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    return replace_copy(spark, "history", source_dir, path) if own else path
 
 
 def served_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored history for the current input, built on first use and then reused."""
-    key = (shared_dir(spark), input_fingerprint(spark, table_path(source_dir, "station_months")))
-    with _stored_lock:
-        path = _stored_paths.get(key)
-        if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
-            path = store_history(spark, source_dir)
-            _stored_paths[key] = path
-    return h.read_history(spark, path)
+    def build() -> str:
+        path = f"{run_dir(spark, 'served_history')}/history"
+        return replace_copy(spark, "served_history", source_dir, store_history(spark, source_dir, path))
+
+    return h.read_history(spark, stored_once(spark, "history", [table_path(source_dir, "station_months")], build))
 
 
 def history_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,3 +204,14 @@ def hemisphere_warming(spark: SparkSession, source_dir: str) -> DataFrame:
 def period_comparison(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
     """Each city's last 20 years against its earlier years: bounds, rounded statistics, change."""
     return trends.period_comparison(served_history(spark, source_dir), city)
+
+
+def global_temperature_curve(spark: SparkSession, source_dir: str, base_years: tuple[int, int] = (1951, 1980),
+                             cell: float = 5.0) -> DataFrame:
+    """How far each year's global temperature departs from normal, regions weighted by area."""
+    return trends.global_curve(served_history(spark, source_dir), base_years, cell)
+
+
+def history_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country: dropped, repeated and contradictory input of the history build."""
+    return h.quality_report(read_table(spark, source_dir, "station_months"))

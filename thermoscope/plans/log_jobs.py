@@ -11,49 +11,60 @@ argument, and pick a busy one from the data when none is given.
 from __future__ import annotations
 
 import datetime as dt
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators import logs
-from thermoscope.plans.history_jobs import input_fingerprint, path_exists
 from thermoscope.sources.tables import read_table, table_path
-from thermoscope.storage import run_dir, shared_dir
-
-_stored_lock = threading.Lock()
-_stored_paths: dict[tuple, str] = {}
-
+from thermoscope.storage import replace_copy, run_dir, stored_once
 
 def parsed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed, de-duplicated records with ``timestamp_text``, straight from the raw lines (lazy)."""
     return logs.log_records(read_table(spark, source_dir, "service_logs"))
 
 
+def stored_lines(spark: SparkSession, source_dir: str) -> str:
+    """Where the parsed lines of the current input are stored; ingested on first use and then reused."""
+    return stored_once(spark, "logs", [table_path(source_dir, "service_logs")], lambda: store_lines(spark, source_dir, "served_log_lines"))
+
+
 def records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored records for the current input, ingested on first use and then reused."""
-    key = (shared_dir(spark), input_fingerprint(spark, table_path(source_dir, "service_logs")))
-    with _stored_lock:
-        base = _stored_paths.get(key)
-        if base is None or not path_exists(spark, f"{base}/records/_SUCCESS"):
-            base = store_records(spark, source_dir)
-            _stored_paths[key] = base
-    return logs.read_records(spark, f"{base}/records")
+    """The stored records for the current input."""
+    return logs.read_records(spark, stored_lines(spark, source_dir))
 
 
-def store_records(spark: SparkSession, source_dir: str, path: str | None = None) -> str:
-    """Write records partitioned by UTC event day and bad lines aside; returns the base path."""
-    base = path or run_dir(spark, "logs")
-    lines = read_table(spark, source_dir, "service_logs")
-    logs.write_records(logs.log_records(lines), f"{base}/records")
-    logs.quarantined_lines(lines).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return base
+def store_lines(spark: SparkSession, source_dir: str, table: str = "log_lines") -> str:
+    """Parse every distinct line once; records are stored by UTC event day, rejected lines beside them."""
+    path = f"{run_dir(spark, 'logs')}/lines"
+    logs.write_lines(logs.parsed_lines(read_table(spark, source_dir, "service_logs")), path)
+    return replace_copy(spark, table, source_dir, path)
 
 
 def log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ingestion job; returns the stored records."""
-    base = store_records(spark, source_dir)
-    return logs.read_records(spark, f"{base}/records").select(*logs.RECORD_COLUMNS)
+    return logs.records_only(logs.read_records(spark, store_lines(spark, source_dir)))
+
+
+def log_ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines that ingestion rejected, with file, raw line and reason."""
+    return logs.read_quarantine(spark, stored_lines(spark, source_dir))
+
+
+def log_error_volume(spark: SparkSession, source_dir: str, window_seconds: int = 300, slide_seconds: int = 60,
+                     per_second: float = 10.0) -> DataFrame:
+    """Error lines per second and service over overlapping windows, with the alert threshold applied."""
+    return logs.error_volume(records(spark, source_dir), window_seconds, slide_seconds, per_second)
+
+
+def endpoint_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and endpoint: how often it was used, failed, was refused, and how long it took."""
+    return logs.endpoint_health(records(spark, source_dir))
+
+
+def request_traces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every traced call with its span, errors, services, users and unanswered requests."""
+    return logs.request_traces(records(spark, source_dir))
 
 
 def log_field_filter(spark: SparkSession, source_dir: str, tests=None, service: str | None = "climate-api") -> DataFrame:
@@ -170,9 +181,9 @@ def log_label_values(spark: SparkSession, source_dir: str, field: str = "user",
 def log_retention(spark: SparkSession, source_dir: str, as_of: str = "2026-02-01T00:00:00Z",
                   hours: int = 168) -> DataFrame:
     """Ingest, drop the stored day partitions wholly older than the period, return what is kept."""
-    base = store_records(spark, source_dir)
-    _drop_expired_days(spark, f"{base}/records", as_of, hours)
-    kept = logs.read_records(spark, f"{base}/records")
+    path = store_lines(spark, source_dir)
+    _drop_expired_days(spark, path, as_of, hours)
+    kept = logs.read_records(spark, path)
     return logs.records_only(logs.retention(kept, as_of, hours))
 
 
@@ -191,6 +202,8 @@ def _drop_expired_days(spark: SparkSession, records_path: str, as_of: str, hours
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("date=")):
             continue
+        if name.endswith("__HIVE_DEFAULT_PARTITION__"):  # rejected lines have no event day
+            continue
         day = dt.date.fromisoformat(name[len("date="):])
         day_end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
         if day_end <= cutoff:

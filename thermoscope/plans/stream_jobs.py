@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import live, logs
-from thermoscope.plans.history_jobs import served_history
+from thermoscope.plans.live_jobs import store_baselines
 from thermoscope.plans.log_jobs import parsed_records as batch_records
-from thermoscope.storage import run_dir
+from thermoscope.sources.tables import table_path
+from thermoscope.storage import replace_copy, run_dir, stored_once
 from thermoscope.streaming import live as live_stream
 from thermoscope.streaming import logs as log_stream
 
@@ -33,39 +34,62 @@ def _await(queries) -> None:
             raise q.exception()
 
 
-def store_stations(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
-    """Write the station baseline once and return the stored copy for stream joins."""
-    path = f"{base}/stations"
-    live.stations_with_coordinates(served_history(spark, source_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def run_live_scoring(spark: SparkSession, source_dir: str, base: str | None = None) -> str:
-    """Score every landed poll; returns the run folder (``live_history``, ``batch_counts``)."""
-    base = base or run_dir(spark, "live")
-    stations = store_stations(spark, source_dir, base)
+def run_live_scoring(spark: SparkSession, source_dir: str, table: str = "live_history", by_month: bool = False) -> str:
+    """Score every landed poll, as a new copy of ``table``; returns the run folder (``live_history``, ``batch_counts``)."""
+    base = run_dir(spark, "live")
+    stations, months = store_baselines(spark, source_dir)
     q = live_stream.start_live_scoring(
         spark, source_glob(source_dir, "weather_polls"), stations, f"{base}/live_history",
-        f"{base}/checkpoint", counts_output=f"{base}/batch_counts", trigger=BOUNDED)
+        f"{base}/checkpoint", counts_output=f"{base}/batch_counts", trigger=BOUNDED, months=months if by_month else None)
     _await([q])
-    return base
+    return replace_copy(spark, table, source_dir, base)
 
 
 def live_scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every poll scored against its nearest station, as the stream stores it."""
     return live_stream.read_live_history(spark, f"{run_live_scoring(spark, source_dir)}/live_history")
 
 
+def live_monthly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every poll scored against its nearest station's same calendar month, as the stream stores it."""
+    base = run_live_scoring(spark, source_dir, "live_monthly", by_month=True)
+    return live_stream.read_live_history(spark, f"{base}/live_history", live_stream.MONTHLY_SCHEMA)
+
+
+def served_live(spark: SparkSession, source_dir: str) -> str:
+    """The run folder of the live history of the current input; the stream runs on first use."""
+    inputs = [table_path(source_dir, name) for name in ("weather_polls", "station_months")]
+    return stored_once(spark, "live", inputs, lambda: run_live_scoring(spark, source_dir, "served_live"))
+
+
+def live_history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live history after its small files were merged into few per country."""
+    path = f"{run_live_scoring(spark, source_dir, 'live_compacted')}/live_history"
+    live_stream.compact_live_history(spark, path)
+    return live_stream.read_live_history(spark, path)
+
+
 def stream_batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = run_live_scoring(spark, source_dir)
-    return spark.read.parquet(f"{base}/batch_counts").select("batch_id", "scored", "anomalous")
+    """How many polls each micro-batch scored, and how many of them were anomalous."""
+    counts = spark.read.schema(live_stream.COUNTS_SCHEMA).parquet(f"{served_live(spark, source_dir)}/batch_counts")
+    return counts.select("batch_id", "scored", "anomalous")
 
 
 def live_history_lookup(spark: SparkSession, source_dir: str, text: str | None = None,
                         limit: int = 100) -> DataFrame:
-    stored = live_scoring_stream(spark, source_dir)
+    """The newest scored polls of the stored live history, optionally for names containing a text."""
+    stored = live_stream.read_live_history(spark, f"{served_live(spark, source_dir)}/live_history")
     return live.live_history_lookup(stored, text, limit)
 
 
+def live_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One weather record per place and day, over polls in any order and however late."""
+    base = run_dir(spark, "daily")
+    _await([live_stream.start_daily_weather(spark, source_glob(source_dir, "weather_polls"), f"{base}/days",
+                                            f"{base}/checkpoint", trigger=BOUNDED)])
+    return live_stream.read_daily_weather(spark, f"{base}/days")
+
+
 def forecast_polls(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_dir(spark, "forecast_polls")
     qs = live_stream.start_forecast_polls(

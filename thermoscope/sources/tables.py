@@ -6,7 +6,12 @@ column types fixed whatever the files hold. Paths may be files, directories or g
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Monthly export: every field is text, cleaned later.
@@ -50,10 +55,19 @@ SERVICE_LOGS_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+FORECAST_REPLIES_SCHEMA = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
     "station_months": STATION_MONTHS_SCHEMA,
     "watch_points": WATCH_POINTS_SCHEMA,
     "forecast_payloads": FORECAST_PAYLOADS_SCHEMA,
+    "forecast_replies": FORECAST_REPLIES_SCHEMA,
     "weather_polls": WEATHER_POLLS_SCHEMA,
     "service_logs": SERVICE_LOGS_SCHEMA,
 }
@@ -68,14 +82,69 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def read_station_months_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV export with every column kept as nullable text (no inference pass).
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, most_columns: int = 40) -> DataFrame:
+    """Text columns of a headed CSV export, each file read by its own header.
 
-    Surrounding spaces are kept: station names compare exactly, trailing space included.
+    Files may have their columns in different orders, and further ones, ``most_columns`` in all; a
+    column of ``schema`` that a file lacks is null. An empty field is null, ``""`` is empty text, and
+    quoted fields may hold commas, doubled quotes and line breaks. Since only the start of a file
+    tells where quotes open, one task reads a whole file: large exports come as several files.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").schema(STATION_MONTHS_SCHEMA).csv(path))
+    wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(most_columns)])
+    rows = (spark.read.schema(wide)
+            .options(header=False, multiLine=True, quote='"', escape='"', nullValue="", emptyValue="", mode="PERMISSIVE",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path).select(F.col("_metadata.file_path").alias("_file"), "*"))
+    names = schema.names
+
+    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, place = None, {}
+        for batch in batches:
+            runs = pc.run_end_encode(batch["_file"]) if batch.num_rows else None
+            start = 0
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()) if runs else ():
+                own = batch.slice(start, end - start)
+                if file != current:  # a file's first row
+                    current, place = file, {own[i][0].as_py(): i for i in range(own.num_columns - 1, 0, -1)}
+                    own = own.slice(1)
+                start = end
+                columns = [own[place[n]] if n in place else pa.nulls(own.num_rows, pa.string()) for n in names]
+                yield pa.record_batch(columns, names=names)
+
+    return rows.mapInArrow(by_header, schema)
+
+
+def read_station_months_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The headed CSV export of monthly temperatures (files, folder or glob), every column as text."""
+    return read_headed_csv(spark, path, STATION_MONTHS_SCHEMA)
+
+
+# Names of the services' log files, in any folder. A file can fit more than one.
+LOG_FILE_NAMES = ["*.log", "etl-*.log", "stream-*.log"]
+
+
+def _log_lines(reader, folder: str, names: list[str]) -> DataFrame:
+    """``path`` (below ``folder``) and ``line`` of the files with one of the names, each file once."""
+    lines = (reader.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="{" + ",".join(names) + "}")
+             .text(folder).withColumn("_file", F.col("_metadata.file_path")))
+    root = folder.split(":", 1)[-1].rstrip("/")
+    decoded = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    below = F.substring(decoded, F.instr(decoded, F.lit(root)) + len(root), F.length(decoded))
+    return lines.select(below.alias("path"), F.col("value").alias("line"))
+
+
+def read_log_files(spark: SparkSession, folder: str, names: list[str] = LOG_FILE_NAMES) -> DataFrame:
+    """Lines of the log files below ``folder``, with the path of each file from there on."""
+    return _log_lines(spark.read, folder, names)
+
+
+def stream_log_files(spark: SparkSession, folder: str, names: list[str] = LOG_FILE_NAMES,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same lines as a stream. A file is read when it first appears: rotate files into ``folder`` when they are complete."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _log_lines(reader, folder, names)
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

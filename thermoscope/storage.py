@@ -2,14 +2,24 @@
 
 Jobs store tables and streaming checkpoints under the folder the session names in
 ``spark.checkpoint.dir`` (a shared file system on a cluster). Each run takes a fresh
-sub-folder, so runs never overwrite each other's intermediate output.
+sub-folder, so runs never overwrite each other's intermediate output. Only folders that
+this process took are ever removed again.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_lock = threading.RLock()
+_taken: list[str] = []
+_stored: dict[tuple, tuple[tuple, str]] = {}
+_copies: dict[tuple, list[str]] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -25,4 +35,86 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    with _lock:
+        _taken.append(path)
+    return path
+
+
+def files(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as it takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = files(spark, path)
+    return fs.exists(jpath)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if it lies in a folder that this process took with :func:`run_dir`; else leave it."""
+    with _lock:
+        own = any(path == base or path.startswith(f"{base}/") for base in _taken)
+    if own:
+        fs, jpath = files(spark, path)
+        fs.delete(jpath, True)
+    return own
+
+
+def replace_copy(spark: SparkSession, name: str, source: str, path: str) -> str:
+    """Note ``path`` as the newest copy of a table built from ``source``; drop those that nobody reads any more.
+
+    The copy before the newest stays, for queries that are still reading it.
+    """
+    with _lock:
+        copies = _copies.setdefault((shared_dir(spark), name, source), [])
+        copies.append(path)
+        old, copies[:] = copies[:-2], copies[-2:]
+    for one in old:
+        discard(spark, one)
+    return path
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Sizes and modification times of the files under ``path`` (metadata only)."""
+    fs, root = files(spark, path)
+    found = fs.listFiles(root, True)
+    out = []
+    while found.hasNext():
+        f = found.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def stored_once(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], str]) -> str:
+    """Path of a table that ``build`` stores; built on first use and again when a file of ``inputs`` changes."""
+    key = (shared_dir(spark), name, *inputs)
+    state = tuple(input_fingerprint(spark, path) for path in inputs)
+    with _lock:
+        known, path = _stored.get(key, (None, None))
+        if known != state or not path_exists(spark, path):
+            path = build()
+            _stored[key] = (state, path)
+        return path
+
+
+def write_by(rows: DataFrame, column: str, path: str) -> None:
+    """Store rows partitioned by a text column, replacing earlier output at ``path``.
+
+    Partition folders can't tell empty text from null, so the files carry the text too.
+    """
+    (rows.withColumn(f"{column}_text", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path))
+
+
+def read_by(spark: SparkSession, schema: T.StructType, column: str, *paths: str, base: str | None = None) -> DataFrame:
+    """Rows stored by :func:`write_by`; a filter on ``column`` still reads only that value's folder.
+
+    Several ``paths`` are folders of ``base``.
+    """
+    text = f"{column}_text"
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField(text, T.StringType())]))
+    stored = (reader.option("basePath", base) if base else reader).parquet(*paths)
+    named = stored.where(F.col(column).isNotNull()).drop(text)
+    unnamed = stored.where(F.col(column).isNull()).drop(column).withColumnRenamed(text, column)
+    return named.unionByName(unnamed)

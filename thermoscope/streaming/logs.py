@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoscope.operators.logs import field_text, is_error_line, parse_log_lines, window_seconds
+from thermoscope.operators.logs import field_text, is_error_line, parse_log_lines, parsed_lines, window_seconds
 from thermoscope.sources.tables import stream_table
+from thermoscope.storage import files
 
 WINDOW_COLUMNS = ["window_start", "window_end"]
 
@@ -40,6 +41,22 @@ def stream_records(spark: SparkSession, lines_path: str, lateness: str = "30 min
             .drop("_digest"))
 
 
+def start_log_ingest(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start storing parsed lines of log files (:func:`thermoscope.sources.tables.stream_log_files`) under ``output``.
+
+    A file arrives whole in one micro-batch, so repeats within it are dropped there without any state.
+    Each micro-batch has a folder of its own, which a replay replaces: no line is lost or repeated.
+    """
+    fs, path = files(spark, output)
+    fs.mkdirs(path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parsed_lines(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
+
+
 def _windows(size: str):
     w = F.window("ts", size)
     return w, [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
