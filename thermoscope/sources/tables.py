@@ -82,6 +82,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+# What the CSV parser puts in the place of an empty field, so that ``""`` stays empty text.
+NO_FIELD = "\x00"
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, most_columns: int = 40) -> DataFrame:
     """Text columns of a headed CSV export, each file read by its own header.
 
@@ -92,7 +96,7 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, most_c
     """
     wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(most_columns)])
     rows = (spark.read.schema(wide)
-            .options(header=False, multiLine=True, quote='"', escape='"', nullValue="", emptyValue="", mode="PERMISSIVE",
+            .options(header=False, multiLine=True, quote='"', escape='"', nullValue=NO_FIELD, emptyValue="", mode="PERMISSIVE",
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .csv(path).select(F.col("_metadata.file_path").alias("_file"), "*"))
     names = schema.names
