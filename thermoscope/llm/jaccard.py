@@ -9,9 +9,12 @@ inequality tells which documents near a border must be in several regions to mis
    documents as first pivots would be no use: unrelated texts are all at distance 1.
 2. In a region of few documents, those whose sizes lie in each other's window and that meet in
    enough regions are compared exactly.
-3. A crowded region takes documents as pivots. Whatever is linked to the same pivot is one group
-   and needs no further comparison. The documents outside the largest group choose pivots of their
-   own, until few enough are left there to be compared with the whole region.
+3. A crowded region takes documents as pivots (see ``voronoi``): whatever is linked to the same
+   pivot is one group and needs no further comparison, and the triangle inequality tells which
+   others may be linked to the group. So its work grows with its members, not with their pairs.
+4. A region too large for one task does the same in rounds over all tasks: the documents outside
+   its largest group choose pivots of their own, until few enough are left there to be compared
+   with the whole region.
 
 Equal texts share one node, so copies cost one comparison. Shingles are compared by 64-bit hashes.
 """
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from thermoscope.llm import text_arrays as ta
 from thermoscope.llm.components import components
 from thermoscope.llm.exact_dedup import normalised
+from thermoscope.llm.voronoi import Region
 
 FREQUENT = 500_000
 CLASSES = 128
@@ -43,7 +47,8 @@ class Rule:
     words: int = 5
     percent: int = 80
     crowded: int = 256  # members from which a region takes documents as pivots
-    few: int = 256  # members that are compared with their whole crowded region at once
+    huge: int = 20_000  # members from which a region is spread over tasks
+    few: int = 256  # members that are compared with their whole huge region at once
 
     def shared(self, size: np.ndarray) -> np.ndarray:
         """How many shingles a set of this size has in common with any set it is linked to, at least."""
@@ -194,8 +199,21 @@ def _compared(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     return close.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _crowded_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Links that connect whatever is linked within crowded regions (region, node)."""
+def _region_links(crowds: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """Links that connect whatever is linked within crowded regions (region, node), each region in one task."""
+
+    def connect(held: pa.Table) -> pa.Table:
+        node, sizes = held["node"].to_numpy(), held["size"].to_numpy()
+        values = np.frombuffer(b"".join(held["shingles"].to_pylist()), np.uint64)
+        label = Region(values, np.concatenate([[0], np.cumsum(sizes)]), rule.percent).connected()
+        other = label != np.arange(len(label))
+        return pa.table({"a": node[label[other]], "b": node[other]})
+
+    return crowds.join(sets.select("node", "size", "shingles"), "node").groupBy("region").applyInArrow(connect, "a long, b long")
+
+
+def _huge_links(crowds: DataFrame, links: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """``links``, and those that connect whatever is linked within huge regions (region, node)."""
     pivots, rest, apart = 8, crowds, crowds  # rest: members not yet compared with their whole region
     while True:
         chosen = apart.groupBy("region").agg(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(pivots)]).alias("pivots"))
@@ -253,8 +271,10 @@ def groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     sets = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text").mapInArrow(keep_sets, "node long, size long, classes binary, shingles binary").checkpoint()
     links = _compared(met.where("least > 0").select("a", "b"), sets, rule)
     crowds = met.where("least = 0").select(F.col("a").alias("region"), F.col("b").alias("node")).checkpoint()
-    if not crowds.isEmpty():
-        links = _crowded_links(crowds, links, sets, rule)
+    huge = crowds.groupBy("region").count().where(F.col("count") > rule.huge).select("region").checkpoint()
+    links = links.union(_region_links(crowds.join(huge, "region", "left_anti"), sets, rule))
+    if not huge.isEmpty():
+        links = _huge_links(crowds.join(huge, "region", "left_semi"), links, sets, rule)
     measured = texts.mapInArrow(measure, "doc_id long, node long, n_shingles long").join(components(links), "node", "left")
     measured = measured.withColumn("label", F.coalesce("label", "node")).checkpoint()
     smallest = measured.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
