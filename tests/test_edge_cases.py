@@ -42,6 +42,15 @@ def test_clean_takes_only_plain_dates_and_numbers(spark):
     assert [(r["month"], r["AverageTemperature"]) for r in out] == [(5, 15.0), (6, -0.5)]
 
 
+def test_only_plain_numbers_and_dates_parse(spark):
+    numbers = ["1", "-1.5", "+.5", "1.", "1e3", " 7 ", "1E-2", "3.5f", "1d", "0x1p3", "NaN", "Infinity", "-inf", "", ".", "-", "1e", "1,5", "\t1", "1\n", "1 2", None]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in numbers], "t string").select(C.parse_number("t")).collect()]
+    assert got == [1.0, -1.5, 0.5, 1.0, 1000.0, 7.0, 0.01] + [None] * 15
+    dates = ["2000-02-29", "1743-01-01", "2001-02-29", "2000-2-29", "2000-01-1T", " 2000-01-1", "2000-01-1 ", "12000-1-01", "-200-01-01", "2000/01/01", "bad", "", None]
+    got = [r[0] for r in spark.createDataFrame([(d,) for d in dates], "t string").select(C.parse_date("t")).collect()]
+    assert got == [dt.date(2000, 2, 29), dt.date(1743, 1, 1)] + [None] * 11
+
+
 def test_parse_coordinates(spark):
     df = spark.createDataFrame([(t,) for t in ["57.05N", "23.45S", "46.63W", "10.33E", "57.05", "57.05n", "0.00N", None]],
                                "t string")
@@ -147,8 +156,10 @@ def _brute_nearest(points, stations, metric):
     return out
 
 
-@pytest.mark.parametrize("metric,count", [("planar", 3), ("planar", 400), ("latitude", 50)])
-def test_grid_nearest_equals_brute_force(spark, metric, count):
+@pytest.mark.parametrize("tile_sites", [4, 128])
+@pytest.mark.parametrize("metric,count", [("planar", 3), ("planar", 400), ("latitude", 50), ("latitude", 400)])
+def test_nearest_equals_brute_force(spark, monkeypatch, metric, count, tile_sites):
+    monkeypatch.setattr(nearest, "TILE_SITES", tile_sites)
     rng = random.Random(7 + count)
     # Clustered stations plus a few scattered ones, and points anywhere on the globe.
     stations = [(rng.uniform(40, 42), rng.uniform(10, 12), f"S{i:04d}") for i in range(count)]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, rows_of_spark
-from thermoscope.operators import history
+from thermoscope.operators import history, nearest
 from thermoscope.operators.joins import join_small
-from thermoscope.operators.nearest import cell_ladder
 from thermoscope.sources.tables import read_station_months_csv, read_table
 
 
@@ -42,12 +43,18 @@ def test_join_small_falls_back_to_a_shuffle_join(spark):
     assert broadcast.where("v = k * 10").count() == 1000
 
 
-def test_cell_ladder_spans_the_globe():
-    for n in (0, 1, 10, 1000, 10 ** 7):
-        for metric, span in (("planar", 402.5), ("latitude", 180.0)):
-            ladder = cell_ladder(n, metric)
-            assert ladder[-1] > span
-            assert all(b == a * 8 for a, b in zip(ladder, ladder[1:]))
+@pytest.mark.parametrize("planar", [True, False])
+def test_tiles_hold_about_equal_numbers_however_sites_crowd(spark, monkeypatch, planar):
+    monkeypatch.setattr(nearest, "TILE_SITES", 20)
+    crowd = spark.range(1900).select((50 + F.rand(1) / 100).alias("_s0"), (9 + F.rand(2) / 100).alias("_s1"))
+    far = spark.range(100).select((F.rand(3) * 180 - 90).alias("_s0"), (F.rand(4) * 360 - 180).alias("_s1"))
+    sites = crowd.unionByName(far if planar else far.withColumn("_s1", F.lit(0.0))).checkpoint()
+    placed, tiles = nearest.tile_sites(sites, planar)
+    held = [r["count"] for r in placed.groupBy("_tile").count().collect()]
+    assert sum(held) == 2000 and max(held) <= 60 and len(held) >= 60
+    points = np.random.default_rng(5).uniform((-90, -180), (90, 180), (300, 2))
+    asked, _ = tiles.candidates(points[:, 0], points[:, 1] if planar else np.zeros(300))
+    assert set(asked) == set(range(300)) and len(asked) < 20 * 300  # far points don't meet the whole crowd
 
 
 def test_served_history_rebuilds_when_the_input_changes(spark, sf0001, tmp_path):

@@ -32,9 +32,6 @@ EQUATORIAL = "Equatorial"
 # RFC 3339 date-time text: date, 'T', time, optional fraction, then 'Z' or an offset.
 RFC3339_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
-# A decimal number, with or without an exponent.
-NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-
 # ISO-8601 poll times: optional fraction, optional 'Z'; no zone means UTC.
 ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
@@ -44,15 +41,21 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """A decimal number as double, null for any other text (also ``3.5f`` and ``0x1p3``, which a cast takes)."""
+    """A decimal number as double, null for any other text.
+
+    A cast also takes ``3.5f``, ``0x1p3``, ``NaN`` and control characters around a number. All of
+    these show at the first and last character or by an x, which is cheaper to test than a pattern.
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    plain = F.left(t, F.lit(1)).between("+", "9") & F.right(t, F.lit(1)).between(".", "9") & ~F.lower(t).contains("x")
+    return F.when(plain, t.try_cast("double"))
 
 
 def parse_date(text: Column | str) -> Column:
-    """The date of ``yyyy-MM-dd`` text, null for any other (a cast alone also takes ``2000-01-1T``)."""
+    """The date of ``yyyy-MM-dd`` text, null for any other (a cast alone also takes ``2000-1-1`` and ``2000-01-1T``)."""
     t = _col(text)
-    return F.when(t.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), t.try_cast("date"))
+    plain = (F.length(t) == 10) & (F.substring(t, 5, 1) == "-") & F.left(t, F.lit(1)).between("0", "9") & F.right(t, F.lit(1)).between("0", "9")
+    return F.when(plain, t.try_cast("date"))
 
 
 def parse_coordinate(text: Column | str, positive: str, negative: str) -> Column:
