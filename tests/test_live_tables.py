@@ -14,6 +14,7 @@ from thermoscope import storage
 from thermoscope.operators import history, live
 from thermoscope.plans import live_jobs, stream_jobs
 from thermoscope.sources.tables import FORECAST_PAYLOADS_SCHEMA, STATION_MONTHS_SCHEMA, WEATHER_POLLS_SCHEMA, read_table
+from thermoscope.streaming import history as history_stream
 from thermoscope.streaming import live as live_stream
 
 
@@ -121,3 +122,41 @@ def test_quality_report_adds_up(spark, sf001):
     kept = history.build_history(monthly).groupBy("Country").count()
     both = report.join(kept, "Country").where("station_years - short_station_years != count")
     assert both.count() == 0 and report.agg(F.sum("total_rows")).first()[0] == monthly.count()
+
+
+def _land(spark, rows, schema, pieces, landing, start):
+    """Let ``start`` take ``rows`` in, a few files at a time and a new query each time."""
+    size = -(-len(rows) // pieces)
+    for i in range(pieces):
+        spark.createDataFrame(rows[i * size:(i + 1) * size], schema).coalesce(1).write.mode("append").parquet(landing)
+        start().awaitTermination()
+
+
+def test_late_polls_correct_stored_episodes(spark, sf0001, polls, tmp_path):
+    stations, months = live_jobs.store_baselines(spark, sf0001)
+    rows = polls.withColumn("_order", F.rand(3)).orderBy("_order").drop("_order").collect()
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    _land(spark, rows, WEATHER_POLLS_SCHEMA, 3, landing, lambda: live_stream.start_anomaly_episodes(
+        spark, landing, stations, months, out, checkpoint, {"availableNow": True}))
+    got = live_stream.read_anomaly_episodes(spark, out)
+    want = live.anomaly_episodes(live.score_polls_by_month(polls, stations, months))
+    assert_same(rows_of_spark(got), rows_of_spark(want.select(*got.columns)), got.columns)
+
+
+def test_deliveries_leave_the_history_of_all_rows(spark, sf0001, tmp_path):
+    monthly = read_table(spark, sf0001, "station_months").where("Country < 'L'").cache()
+    first = monthly.where("Country != 'Kaldora'").unionByName(monthly.where("Country = 'Kaldora' and dt < '1950'"))
+    out = str(tmp_path / "out")
+    history_stream.add_delivery(first, 0, out)
+    before = {f: os.stat(f).st_mtime_ns for f in first_files(out)}
+    for _ in range(2):  # the second time as a replay
+        history_stream.add_delivery(monthly.where("Country = 'Kaldora' and not (dt < '1950')"), 1, out)
+    got = history_stream.read_refreshed_history(spark, out)
+    want = history.build_history(monthly.where("not (Country = 'Kaldora' and dt is null)"))
+    assert_same(rows_of_spark(got), rows_of_spark(want), got.columns)
+    assert {f: os.stat(f).st_mtime_ns for f in first_files(out)} == before
+    assert all("Country=Kaldora" in f for f in first_files(out, 1))
+
+
+def first_files(out, delivery=0):
+    return [os.path.join(d, n) for d, _, names in os.walk(f"{out}/history/delivery={delivery}") for n in names if n.endswith(".parquet")]

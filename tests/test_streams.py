@@ -18,7 +18,8 @@ from thermoscope.streaming import live as live_stream
 from thermoscope.streaming import logs as log_stream
 
 
-@pytest.mark.parametrize("name", ["live_scoring_stream", "live_monthly_scoring", "live_history_compaction", "live_daily_weather"])
+@pytest.mark.parametrize("name", ["live_scoring_stream", "live_monthly_scoring", "live_history_compaction", "live_daily_weather",
+                                  "live_anomaly_episodes", "history_refresh"])
 def test_live_tables_match_sql(spark, sf001, name):
     df = getattr(stream_jobs, name)(spark, sf001)
     assert_same(rows_of_spark(df), rows_of_duck(duck(sf001), sql_for(name)), df.columns)

@@ -7,11 +7,12 @@ per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermoscope.functions.columns import (
+    NORMAL,
     hemisphere,
     is_finite,
     json_number,
@@ -331,6 +332,31 @@ def forecast_accuracy(payloads: DataFrame, polls: DataFrame) -> DataFrame:
                  F.avg(F.abs(error)).alias("mean_abs_error"), F.sqrt(F.avg(error * error)).alias("rmse")))
 
 
+PLACE = ["location_name", "latitude", "longitude"]
+
+
+def anomaly_episodes(scored: DataFrame) -> DataFrame:
+    """Runs of successive readings of a place that are unusual in the same way (from monthly scored polls).
+
+    Of several readings at one time the most extreme stands, so repeated polls change nothing. An
+    episode ends with the place's next other reading.
+    """
+    z = F.col("temperature_zscore")
+    each = (scored.where(F.col("timestamp").isNotNull() & is_finite("temperature_zscore"))
+            .groupBy("location_name", F.col("latitude_numeric").alias("latitude"), F.col("longitude_numeric").alias("longitude"), "timestamp")
+            .agg(F.max_by(F.struct(z.alias("z"), "anomaly_status"), F.struct(F.abs(z), z)).alias("_r"))
+            .select(*PLACE, "timestamp", "_r.*"))
+    order = Window.partitionBy(*PLACE).orderBy("timestamp")
+    starts = F.coalesce(F.col("anomaly_status") != F.lag("anomaly_status").over(order), F.lit(True))
+    runs = (each.select("*", F.lead("timestamp").over(order).alias("_next"), starts.cast("int").alias("_starts"))
+            .withColumn("_run", F.sum("_starts").over(order)).where(F.col("anomaly_status") != NORMAL))
+    return (runs.groupBy(*PLACE, "_run", "anomaly_status")
+            .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("last_seen_at"),
+                 F.max_by("_next", "timestamp").alias("ended_at"), F.count(F.lit(1)).alias("readings"),
+                 F.max_by("z", F.abs("z")).alias("peak_zscore"))
+            .drop("_run"))
+
+
 # What is kept of a place's day: enough to add more polls later, and to take every statistic from.
 DAY_KEYS = ["location_name", "latitude", "longitude", "date"]
 DAY_MEASURES = ["temp", "wind", "pressure", "humidity"]

@@ -47,5 +47,5 @@ def sql_for(name: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have SQL (shared definitions excluded)."""
     shared = {"history", "trends", "readings", "snapshot", "records", "station_base", "live_history", "polls",
-              "month_base", "point_station", "steps"}
+              "month_base", "monthly_scored", "point_station", "steps"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)

@@ -16,6 +16,7 @@ from thermoscope.plans.live_jobs import store_baselines
 from thermoscope.plans.log_jobs import parsed_records as batch_records
 from thermoscope.sources.tables import table_path
 from thermoscope.storage import replace_copy, run_dir, stored_once
+from thermoscope.streaming import history as history_stream
 from thermoscope.streaming import live as live_stream
 from thermoscope.streaming import logs as log_stream
 
@@ -125,3 +126,20 @@ def log_alerts_stream(spark: SparkSession, source_dir: str, error_ratio_threshol
         spark.read.parquet(f"{base}/alerts/one_minute"),
         fired.where("rule = 'traffic'"), log_stream.final_watermark(one_q))
     return five.unionByName(one)
+
+
+def live_anomaly_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When unusual weather began at each place, how extreme it got and when it ended."""
+    base = run_dir(spark, "episodes")
+    stations, months = store_baselines(spark, source_dir)
+    _await([live_stream.start_anomaly_episodes(spark, source_glob(source_dir, "weather_polls"), stations, months,
+                                               f"{base}/live", f"{base}/checkpoint", trigger=BOUNDED)])
+    return live_stream.read_anomaly_episodes(spark, f"{base}/live")
+
+
+def history_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored history after every landed delivery of monthly temperatures was taken in."""
+    base = run_dir(spark, "history_refresh")
+    _await([history_stream.start_history_refresh(spark, source_glob(source_dir, "station_months"), f"{base}/live",
+                                                 f"{base}/checkpoint", trigger=BOUNDED)])
+    return history_stream.read_refreshed_history(spark, f"{base}/live")

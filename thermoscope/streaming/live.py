@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope.operators.live import (
     LIVE_HISTORY_COLUMNS,
     MONTHLY_COLUMNS,
+    PLACE,
+    anomaly_episodes,
     daily_parts,
     daily_weather,
     forecast_poll_records,
@@ -30,6 +32,7 @@ from thermoscope.operators.live import (
     score_polls,
     score_polls_by_month,
 )
+from thermoscope.operators.joins import join_on_keys
 from thermoscope.sources.tables import WEATHER_POLLS_SCHEMA, stream_table
 from thermoscope.storage import discard, files, path_exists, read_by, write_by
 
@@ -147,6 +150,40 @@ def compact_live_history(spark: SparkSession, path: str, schema: T.StructType =
     return len(folders)
 
 
+def start_anomaly_episodes(spark: SparkSession, polls_path: str, stations: DataFrame, months: DataFrame, output: str,
+                           checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start keeping the episodes of unusual weather under ``output`` right as polls arrive, however late.
+
+    Each micro-batch adds its scored polls to a live table, and takes the episodes of the places it
+    has polls of anew from there. They replace those places' earlier episodes; no other place is touched.
+    """
+    polls = stream_table(spark, polls_path, "weather_polls", max_files_per_trigger)
+    readings, episodes = f"{output}/readings", f"{output}/episodes"
+    for folder in (readings, episodes):
+        fs, path = files(spark, folder)
+        fs.mkdirs(path)
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        write_scored_batch(batch, batch_id, stations, readings, months=months)
+        place = [F.col("latitude").alias("latitude_numeric"), F.col("longitude").alias("longitude_numeric")]
+        met = batch.select("location_name", *place).distinct()
+        known = read_live_history(batch.sparkSession, readings, MONTHLY_SCHEMA)
+        found = anomaly_episodes(join_on_keys(known, met, met.columns))
+        # A place without episodes left has a row of its own, so that its earlier ones don't stay.
+        bare = met.toDF(*PLACE).withColumns({f.name: F.lit(None).cast(f.dataType) for f in found.schema if f.name not in PLACE})
+        found.unionByName(bare).write.mode("overwrite").parquet(f"{episodes}/batch_id={batch_id}")
+
+    return _trigger(polls.writeStream.foreachBatch(correct).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def read_anomaly_episodes(spark: SparkSession, output: str) -> DataFrame:
+    """Every place's episodes as its latest polls left them."""
+    schema = anomaly_episodes(spark.createDataFrame([], MONTHLY_SCHEMA)).schema.add("batch_id", T.IntegerType())
+    stored = spark.read.schema(schema).parquet(f"{output}/episodes")
+    newest = stored.groupBy(*PLACE).agg(F.max("batch_id").alias("batch_id"))
+    return join_on_keys(stored, newest, [*PLACE, "batch_id"]).where(F.col("started_at").isNotNull()).drop("batch_id")
+
+
 def start_daily_weather(spark: SparkSession, polls_path: str, output: str, checkpoint: str, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start adding polls to the daily weather at ``output``, however late they come.
