@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def sample_limit(at_most: int, count: int) -> int:
+    """Below which of 2**52 values a row's hash has to be for ``at_most`` of ``count`` rows to be drawn; never 0."""
+    return math.ceil(min(1.0, at_most / max(1, count)) * (1 << 52))
+
+
 def bounded_sample(rows: DataFrame, at_most: int, doc_id: str = "doc_id") -> DataFrame:
     """About ``at_most`` rows at random, or all if there are fewer; drawn without moving rows."""
-    share = min(1.0, at_most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_003)) < int(share * 1_000_003))
+    return rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 52)) < sample_limit(at_most, rows.count()))

@@ -98,7 +98,8 @@ def learn(docs: DataFrame, sample: int = 10_000, features: int = 200_000) -> Lan
     """Learn from ``docs`` (doc_id, text, lang): rows not held out and with a language.
 
     ``sample`` bounds the labelled documents that are read, ``features`` the words and n-grams that
-    are kept, the most frequent first. None if no row is labelled.
+    are kept, first those that make up most of any one language, so that rare languages keep theirs.
+    Of languages that score the same for a text, the first by name is told. None if no row is labelled.
     """
     labelled = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     chosen = bounded_sample(labelled, sample)
@@ -124,7 +125,9 @@ def learn(docs: DataFrame, sample: int = 10_000, features: int = 200_000) -> Lan
     if not languages:
         return None
     each = [F.sum(F.when(F.col("lang") == lang, F.col("times")).otherwise(0)).alias(f"c{k}") for k, lang in enumerate(languages)]
-    frequent = counts.groupBy("n", "key").agg(F.sum("times").alias("all"), *each).where("all > 1").orderBy(F.desc("all"), "key").limit(features).toArrow()
+    whole = [sum(t for (lang, _), t in totals.items() if lang == one) for one in languages]
+    weight = F.array_max(F.array(*[F.col(f"c{k}") / t for k, t in enumerate(whole)]))
+    frequent = counts.groupBy("n", "key").agg(F.sum("times").alias("all"), *each).where("all > 1").orderBy(weight.desc(), "n", "key").limit(features).toArrow()
     keys = frequent["key"].to_numpy().view(np.uint64)
     n = frequent["n"].to_numpy()
     logs = np.stack([np.log((frequent[f"c{k}"].to_numpy() + 0.1) / (np.array([totals.get((lang, i), 0) for i in range(LONGEST + 1)])[n] + 1.0)) for k, lang in enumerate(languages)], axis=1)
