@@ -10,10 +10,12 @@ folder under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thermoscope.functions.columns import utc_date
 from thermoscope.operators import live, logs
 from thermoscope.plans.live_jobs import store_baselines
-from thermoscope.plans.log_jobs import parsed_records as batch_records
+from thermoscope.plans.log_jobs import records
 from thermoscope.sources.tables import table_path
 from thermoscope.storage import replace_copy, run_dir, stored_once
 from thermoscope.streaming import history as history_stream
@@ -100,14 +102,23 @@ def forecast_polls(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/polls")
 
 
+def _late_records(spark: SparkSession, source_dir: str, watermark: str | None) -> DataFrame:
+    """Stored records that can lie in windows the watermark has not closed: those from the day before it on."""
+    stored = records(spark, source_dir)
+    if watermark is None:
+        return stored
+    return stored.where(F.col("date") >= F.date_sub(utc_date(F.lit(watermark).cast("timestamp")), 1))
+
+
 def log_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_dir(spark, "log_counts")
     q = log_stream.start_log_counts(spark, source_glob(source_dir, "service_logs"), f"{base}/counts",
                                     f"{base}/checkpoint", trigger=BOUNDED)
     _await([q])
     emitted = spark.read.parquet(f"{base}/counts")
-    tail = logs.log_counts(batch_records(spark, source_dir), "5 minutes", "level")
-    return log_stream.close_open_windows(emitted, tail, log_stream.final_watermark(q))
+    watermark = log_stream.final_watermark(q)
+    tail = logs.log_counts(_late_records(spark, source_dir, watermark), "5 minutes", "level")
+    return log_stream.close_open_windows(emitted, tail, watermark)
 
 
 def log_alerts_stream(spark: SparkSession, source_dir: str, error_ratio_threshold: float = 0.05,
@@ -117,14 +128,11 @@ def log_alerts_stream(spark: SparkSession, source_dir: str, error_ratio_threshol
                                      f"{base}/checkpoint", trigger=BOUNDED, error_ratio_threshold=error_ratio_threshold,
                                      critical_min=critical_min, traffic_per_minute=traffic_per_minute)
     _await(qs)
-    fired = logs.alerts(batch_records(spark, source_dir), error_ratio_threshold, critical_min, traffic_per_minute)
-    five_q, one_q = qs
-    five = log_stream.close_open_windows(
-        spark.read.parquet(f"{base}/alerts/five_minute"),
-        fired.where("rule != 'traffic'"), log_stream.final_watermark(five_q))
-    one = log_stream.close_open_windows(
-        spark.read.parquet(f"{base}/alerts/one_minute"),
-        fired.where("rule = 'traffic'"), log_stream.final_watermark(one_q))
+    five, one = (log_stream.close_open_windows(
+        spark.read.parquet(f"{base}/alerts/{name}"),
+        logs.alerts(_late_records(spark, source_dir, watermark), error_ratio_threshold, critical_min, traffic_per_minute).where(rules),
+        watermark) for name, rules, watermark in (("five_minute", "rule != 'traffic'", log_stream.final_watermark(qs[0])),
+                                                  ("one_minute", "rule = 'traffic'", log_stream.final_watermark(qs[1]))))
     return five.unionByName(one)
 
 
