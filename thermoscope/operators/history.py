@@ -61,7 +61,7 @@ def clean_monthly(monthly: DataFrame) -> DataFrame:
             temperature.alias("AverageTemperature"),
             "City", "Country", "Latitude", "Longitude",
         )
-        .where(F.col("date").isNotNull() & is_finite("AverageTemperature"))
+        .where(F.col("date").isNotNull() & (F.abs("AverageTemperature") < float("inf")))  # each mention parses the text again
         .select("*", F.year("date").alias("year"), F.month("date").alias("month"))
     )
 
