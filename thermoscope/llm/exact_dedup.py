@@ -17,6 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoscope.llm.names import unused
 from thermoscope.storage import run_dir
 
 STATE_STORE = {
@@ -126,5 +127,6 @@ def find_copies(docs: DataFrame, locator: Column | None = None, digest_bytes: in
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (read from Parquet) that stay, with all their columns."""
-    kept = find_copies(docs).where("kept").select(F.col("locator").alias("_kept"))
-    return docs.join(kept, file_locator() == F.col("_kept"), "left_semi")
+    stays = unused(docs, "stays")
+    kept = find_copies(docs).where("kept").select(F.col("locator").alias(stays))
+    return docs.join(kept, file_locator() == F.col(stays), "left_semi")

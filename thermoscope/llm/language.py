@@ -177,4 +177,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 keep = pc.and_(keep, pc.not_equal(pa.array(names, pa.string()), UNDETERMINED))
             yield part.filter(keep)
 
-    return docs.mapInArrow(run, docs.schema)
+    plain = docs.toDF(*[name if name == "text" else f"column{k}" for k, name in enumerate(docs.columns)])  # mapInArrow takes no dots
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

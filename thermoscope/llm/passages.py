@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.llm import repeats
 from thermoscope.llm import text_arrays as ta
+from thermoscope.llm.names import unused
 
 
 SMALL_BUCKETS = 256  # at least so many, which keeps a bucket's windows a small part of a task's memory
@@ -164,8 +165,9 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 begin = found.start[s:e] - offsets[d]
                 stop = np.append(begin[1:], len(source))
                 texts[d] = (source[: begin[0]] + b"".join(source[a:b] for a, b in zip(begin[~marks], stop[~marks]))).decode()
-            yield pa.record_batch({"_key": part["key"], "_text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"key": part["key"], "text": pa.array(texts, pa.string())})
 
-    changed = repeated(docs, window).where("places is not null").dropDuplicates(["key"]).mapInArrow(run, "_key long, _text string")
-    joined = docs.join(changed, repeats.document_key() == F.col("_key"), "left")
-    return joined.select(*[F.coalesce("_text", "text").alias("text") if c == "text" else docs[c] for c in docs.columns])
+    of, cut = unused(docs, "cut_of"), unused(docs, "cut_text")
+    changed = repeated(docs, window).where("places is not null").dropDuplicates(["key"]).mapInArrow(run, "key long, text string").toDF(of, cut)
+    joined = docs.join(changed, repeats.document_key() == F.col(of), "left")
+    return joined.withColumn("text", F.coalesce(cut, "text")).drop(of, cut)
