@@ -158,7 +158,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
             block, used = block + 1, 0
         first[leaf], parts[leaf] = block, max(1, -(-n // BLOCK_ROWS))
         block, used = block + int(parts[leaf]) - 1, used + n if parts[leaf] == 1 else BLOCK_ROWS
-    query_parts = max(1, -(-total // (20 * QUERY_ROWS)))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,10 +171,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
                 n = len(groups)
                 yield pa.record_batch([pa.repeat(batch["vec_id"][at], n), pa.array([query] * n, pa.list_(pa.float64())), groups, pa.array(blocks[order][cut])], names=["vec_id", "vector", "leaves", "block"])
 
-    queries = same.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")).mapInArrow(walk, "vec_id long, vector array<double>, leaves array<int>, block long")
-    queries = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)))
+    asking = same.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries = asking.mapInArrow(walk, "vec_id long, vector array<double>, leaves array<int>, block long")
+    # A block that very many queries ask is searched in parts, each with a copy of its vectors.
+    crowded = spark.createDataFrame([], "block long, parts long")
+    if asking.count() > QUERY_ROWS:
+        crowded = queries.groupBy("block").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts")).where("parts > 1").checkpoint()
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(crowded), "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))  # a row a block at most
+
+    queries = with_parts(queries).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
     place = F.element_at(F.lit(first.tolist()), F.col("leaf") + 1) + F.pmod(F.xxhash64("vec_id"), F.element_at(F.lit(parts.tolist()), F.col("leaf") + 1))
-    stored = indexed.withColumn("block", place.cast("long")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))))
+    stored = with_parts(indexed.withColumn("block", place.cast("long")))
+    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         ids = np.zeros((2, 0), np.int64)
