@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from thermoscope.llm import text_arrays as ta
 from thermoscope.llm.components import components
 from thermoscope.llm.exact_dedup import normalised
+from thermoscope.llm.repeats import bucket_count
 from thermoscope.llm.voronoi import Region
 
 FREQUENT = 500_000
@@ -250,9 +251,7 @@ def groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     are separate documents; repeated ones share a component as equal texts do. ``docs`` may have
     any other columns.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string"), F.xxhash64(normalised(F.col("text"))).alias("node"), F.col("doc_id").cast("long"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ta.slices(batches):
@@ -265,7 +264,7 @@ def groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
             classes = np.minimum(np.bincount(of, minlength=part.num_rows * CLASSES), 255).astype(np.uint8).reshape(-1, CLASSES)
             yield pa.record_batch({"node": part["node"], "size": np.diff(first), "classes": pa.array([x.tobytes() for x in classes], pa.binary()), "shingles": pa.array([values[s:e].tobytes() for s, e in zip(first[:-1], first[1:])], pa.binary())})
 
-    met = _meetings(_entries(texts.select("text", "node"), rule, _frequent(texts, rule), buckets), rule)
+    met = _meetings(_entries(texts.select("text", "node"), rule, _frequent(texts, rule), bucket_count(docs)), rule)
     met = met.groupBy("a", "b").agg(F.count("*").alias("times"), F.min("least").alias("least")).where("times >= least").checkpoint()
     wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text").mapInArrow(keep_sets, "node long, size long, classes binary, shingles binary").checkpoint()

@@ -113,7 +113,7 @@ def repeated(docs: DataFrame, window: int = 50) -> DataFrame:
     a window have no places; null texts count as empty.
     """
     texts, block = repeats.keyed(docs), (window + 1) // 2
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = repeats.bucket_count(docs)
     candidates = repeats.with_places(texts, _anchored(texts, block, buckets), "inner")
     return repeats.with_places(texts, _later(candidates, window, block, max(buckets, SMALL_BUCKETS)), "left")
 

@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 PACKED = "bucket int, ids binary, keys binary, counts binary, at binary, hashes binary"
 PLACES = "key long, at binary"
+BUCKET_TEXT = 32 << 20
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets to deal entries to: one for each ``BUCKET_TEXT`` bytes of text, so that none outgrows a task.
+
+    There are never fewer than shuffle partitions.
+    """
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_TEXT))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
