@@ -5,7 +5,7 @@ as a stream. Disk-backed state keyed by digest retains how many documents had it
 doc_id and where that document is. It can be fed again: later documents meet the earlier ones.
 Digests that occur twice are hits, and only for those are the full texts compared; should two
 different texts share a digest, their documents are grouped by the whole text instead. A bitmap of
-fixed size tells each task which texts may belong to a hit, so that the others need not travel.
+bounded size tells each task which texts may belong to a hit, so that the others need not travel.
 
 Texts are equal when identical after lower-casing A-Z; a null text equals the empty one.
 """
@@ -24,7 +24,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each small partition reserves megabytes of disk
 }
-BITMAPS = 1024  # of 4 KB each
+FEWEST_BITMAPS, MOST_BITMAPS = 1024, 16384  # of 4 KB each
 HITS = "digest binary, keep struct<doc_id: bigint, locator: string>, group_size long"
 
 
@@ -80,9 +80,11 @@ class DedupState:
 def _may_be_hit(texts: DataFrame, hits: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose digest is among ``hits``, and few others.
 
-    Each digest sets one of 32 million bits. The bitmaps take 4 MB at most, however many hits there are.
+    Each digest sets one bit of 16 or more. The bitmaps take 64 MB at most; beyond 32 million hits
+    they fill up, and more of the other rows come along.
     """
-    bit = F.pmod(F.xxhash64("digest"), F.lit(BITMAPS * 32768))
+    bitmaps = min(MOST_BITMAPS, max(FEWEST_BITMAPS, 16 * hits.count() // 32768 + 1))
+    bit = F.pmod(F.xxhash64("digest"), F.lit(bitmaps * 32768))
     marked = hits.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     placed = texts.withColumns({"bucket": F.bitmap_bucket_number(bit), "at": F.bitmap_bit_position(bit)})
     byte = F.conv(F.hex(F.substring("bits", (F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
