@@ -33,14 +33,19 @@ def test_stored_history_round_trips(spark, sf0001, tmp_path):
     assert history.read_history(spark, path).where("year <= 2000").count() == 0
 
 
-def test_join_small_falls_back_to_a_shuffle_join(spark):
+def test_join_small_broadcasts_by_bytes(spark):
     big = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id"))
     small = spark.range(7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    broadcast = join_small(big, small, on="k")
-    shuffled = join_small(big, small, on="k", max_rows=3)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(rows_of_spark(broadcast)) == sorted(rows_of_spark(shuffled))
-    assert broadcast.where("v = k * 10").count() == 1000
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        for most, join in ((before, "BroadcastHashJoin"), ("100", "SortMergeJoin")):
+            spark.conf.set(threshold, most)
+            joined = join_small(big, small, on="k")
+            assert join in joined._jdf.queryExecution().executedPlan().toString()
+            assert joined.where("v = k * 10").count() == 1000
+    finally:
+        spark.conf.set(threshold, before)
 
 
 @pytest.mark.parametrize("planar", [True, False])

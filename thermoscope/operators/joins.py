@@ -1,4 +1,4 @@
-"""Joining a large table with a small derived one, broadcasting only under a proven bound."""
+"""Joining a large table with a small derived one, whose size is known before the join is planned."""
 
 from __future__ import annotations
 
@@ -6,25 +6,20 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+from thermoscope.storage import run_dir
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is checked.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` with ``small``, which is stored in the session's shared folder first.
 
-    ``small`` is checkpointed to the session's shared folder and counted. At most
-    ``max_rows`` rows, it is broadcast, so ``big`` is joined where it is read, without
-    a shuffle. Above that, a shuffle join is planned and adaptive execution splits
-    skewed keys.
+    So the bytes of ``small`` are known. Up to ``spark.sql.autoBroadcastJoinThreshold`` Spark
+    broadcasts it and joins ``big`` where it is read, without a shuffle. Above that, it plans a
+    shuffle join, and adaptive execution splits skewed keys.
     """
-    stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return big.join(F.broadcast(stored), on=on, how=how)
-    return big.join(stored, on=on, how=how)
+    spark, path = big.sparkSession, run_dir(big.sparkSession, "small_side")
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), on=on, how=how)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
