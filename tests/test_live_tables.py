@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def test_only_own_folders_are_ever_removed(spark, tmp_path):
     assert [os.path.exists(path) for path in copies] == [True, True, False, True]
 
 
+def test_other_threads_take_folders_while_a_table_is_built(spark, tmp_path):
+    def build():
+        taken = []
+        thread = threading.Thread(target=lambda: taken.append(storage.run_dir(spark, "batch")), daemon=True)
+        thread.start()
+        thread.join(30)
+        assert taken
+        return str(tmp_path)
+
+    assert storage.stored_once(spark, "built_with_threads", [], build) == str(tmp_path)
+
+
 def test_days_are_the_same_in_any_order_and_over_restarts(spark, polls, tmp_path):
     late = polls.unionByName(polls.limit(50)).withColumn("_order", F.rand(7)).orderBy("_order").drop("_order").collect()
     landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
