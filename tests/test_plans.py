@@ -8,6 +8,7 @@ import pytest
 
 from thermoscope.operators import history as h
 from thermoscope.operators import reports
+from thermoscope.operators.nearest import nearest_match
 from thermoscope.plans import history_jobs, live_jobs, log_jobs
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
@@ -18,6 +19,16 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def steps(plan):
+    """All operators of a plan that has run."""
+    name = plan.nodeName()
+    inner = [plan.executedPlan()] if name.startswith("AdaptiveSparkPlan") else [plan.plan()] if name.endswith("QueryStage") else []
+    children = plan.children()
+    for child in inner + [children.apply(i) for i in range(children.size())]:
+        yield from steps(child)
+    yield plan
+
+
 def test_country_lookup_reads_one_partition(spark, sf0001):
     stored = h.read_history(spark, history_jobs.store_history(spark, sf0001))
     df = reports.history_by_country(stored, "Kaldora")
@@ -70,6 +81,17 @@ def test_poll_matches_are_broadcast_to_the_polls(spark, sf0001):
     assert "BroadcastHashJoin" in plan_text(df)
 
 
+@pytest.mark.parametrize("metric", ["planar", "latitude"])
+def test_a_point_meets_tiles_and_not_each_of_their_stations(spark, metric):
+    stations = spark.range(1000).selectExpr("id", "id % 40 + id / 1000D as slat", "id / 25D as slon")
+    points = spark.range(50).selectExpr("id % 40 + 0.3D as plat", "id / 2D as plon")
+    df = nearest_match(points, stations, point_lat="plat", point_lon="plon" if metric == "planar" else None, station_lat="slat",
+                       station_lon="slon" if metric == "planar" else None, tie_keys=["id"], carry=[], metric=metric)
+    assert df.count() and df.collect()
+    joined = [s.metrics().apply("numOutputRows").value() for s in steps(df._jdf.queryExecution().executedPlan()) if "Join" in s.nodeName()]
+    assert joined and 0 < max(joined) <= 50 * 9
+
+
 def test_log_tail_over_stored_records_reads_only_its_days(spark, sf0001):
     text = plan_text(log_jobs.log_tail(spark, sf0001))
     assert re.search(r"PartitionFilters: \[isnotnull\(date#\d+\), \(date#\d+ >= 2026-01-18\), \(date#\d+ <= 2026-01-19\)\]",

@@ -3,13 +3,15 @@
 Sites, the distinct station coordinates, are packed into tiles of about equal numbers: slabs of
 latitude, each cut by longitude. A dense region has many small tiles, an empty one few large ones.
 The tiles' borders are few enough to be known in every task. From them a point learns how far its
-nearest site is at most, and which tiles can hold it; it is joined (equi-join on the tile) with the
-sites of those alone. So a point meets a bounded number of sites, wherever they crowd.
+nearest site is at most, and which tiles can hold it; it is joined (equi-join on the tile) with
+those alone. So a point meets a bounded number of sites, wherever they crowd. A tile is one row with
+all of its sites, and each pair of point and tile keeps its nearest site only: a task never has to
+hold or sort all the sites that its points meet.
 
 Points are deduplicated on their coordinates before matching (many readings share a location)
 and the match is joined back on the coordinates, so repeated readings of a busy location cost one
-match. Candidate selection is an aggregate ``min`` over a struct of (distance, tie-break keys,
-carried columns): map-side combined, no sort.
+match. The choice is a minimum of structs of (distance, tie-break keys, carried columns), first within
+a tile, then over a point's tiles.
 
 Two metrics are supported: ``planar``, ``sqrt(Δlat² + Δlon²)`` in degrees without a wrap at ±180,
 and ``latitude``, ``|Δlat|``, longitude ignored.
@@ -158,10 +160,19 @@ def nearest_match(
                 yield pa.record_batch({"_p0": lat[point], "_p1": lon[point], "_tile": pa.array(tile, pa.int32())})
 
     asked = (where if tiles else where.limit(0)).mapInArrow(look_up, "_p0 double, _p1 double, _tile int")
-    north, east = F.col("_p0") - F.col("_s0"), F.col("_p1") - F.col("_s1")
-    distance = F.sqrt(north * north + east * east) if planar else F.abs(north)
-    candidate = F.struct(distance.alias("distance"), *[F.col(f"_station.{k}").alias(k) for k in payload])
-    best = asked.join(placed, "_tile").groupBy("_p0", "_p1").agg(F.min(candidate).alias("match"))
+    # In the order of the tie keys, so that the first of the nearest is the one to choose.
+    filled = placed.groupBy("_tile").agg(F.sort_array(F.collect_list(F.struct("_station", "_s0", "_s1"))).alias("_sites"))
+
+    def distance(site: Column) -> Column:
+        north, east = F.col("_p0") - site["_s0"], F.col("_p1") - site["_s1"]
+        return F.sqrt(north * north + east * east) if planar else F.abs(north)
+
+    met = asked.join(filled, "_tile").select("_p0", "_p1", "_sites", F.transform("_sites", distance).alias("_far"))
+    met = met.select("_p0", "_p1", "_sites", "_far", F.array_min("_far").alias("distance"))
+    chosen = F.element_at("_sites", F.array_position("_far", F.col("distance")).cast("int"))["_station"]
+    in_tile = met.select("_p0", "_p1", "distance", chosen.alias("_station")).select(
+        "_p0", "_p1", F.struct("distance", *[F.col(f"_station.{k}").alias(k) for k in payload]).alias("_best"))
+    best = in_tile.groupBy("_p0", "_p1").agg(F.min("_best").alias("match"))
     return best.select(*[F.col(f"_p{i}").alias(k) for i, k in enumerate(keys)], "match")
 
 
