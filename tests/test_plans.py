@@ -10,6 +10,7 @@ from thermoscope.operators import history as h
 from thermoscope.operators import reports
 from thermoscope.operators.nearest import nearest_match
 from thermoscope.plans import history_jobs, live_jobs, log_jobs
+from thermoscope.sources.tables import read_table
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
              "FlatMapGroupsInPandas"]
@@ -92,6 +93,15 @@ def test_a_point_meets_tiles_and_not_each_of_their_stations(spark, metric):
     assert joined and 0 < max(joined) <= 50 * 9
 
 
+def test_quality_report_shuffles_the_rows_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(h, "REPORT_ROWS", 1000)
+    monthly = read_table(spark, sf0001, "station_months")
+    df = h.quality_report(monthly)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 2
+
+
 def test_log_tail_over_stored_records_reads_only_its_days(spark, sf0001):
     text = plan_text(log_jobs.log_tail(spark, sf0001))
     assert re.search(r"PartitionFilters: \[isnotnull\(date#\d+\), \(date#\d+ >= 2026-01-18\), \(date#\d+ <= 2026-01-19\)\]",
