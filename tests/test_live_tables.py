@@ -82,6 +82,19 @@ def test_other_threads_take_folders_while_a_table_is_built(spark, tmp_path):
     assert storage.stored_once(spark, "built_with_threads", [], build) == str(tmp_path)
 
 
+def test_first_query_of_the_live_history_runs_its_stream(spark, tmp_path):
+    months = [(f"{year}-{month:02d}-01", str(month + year % 7)) for year in (2001, 2002) for month in range(1, 13)]  # made up for the test
+    station = {"City": "Oldport", "Country": "Norvia", "Latitude": "10.00N", "Longitude": "20.00E"}
+    poll = {"location_name": "pier", "latitude": 10.5, "longitude": 20.5, "temperature_celsius": 7.0,
+            "timestamp": "2026-01-29T12:00:00Z", "poll_time": "2026-01-29T12:00:00Z"}
+    tables = [("station_months", STATION_MONTHS_SCHEMA, [{"dt": day, "AverageTemperature": t, **station} for day, t in months]),
+              ("weather_polls", WEATHER_POLLS_SCHEMA, [poll] * 3)]
+    for name, schema, rows in tables:
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r)[1] for r in stream_jobs.stream_batch_counts(spark, str(tmp_path)).collect()] == [3]
+    assert [r["City"] for r in stream_jobs.live_history_lookup(spark, str(tmp_path)).collect()] == ["Oldport"] * 3
+
+
 def test_days_are_the_same_in_any_order_and_over_restarts(spark, polls, tmp_path):
     late = polls.unionByName(polls.limit(50)).withColumn("_order", F.rand(7)).orderBy("_order").drop("_order").collect()
     landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
