@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from thermoscope.operators import logs
 from thermoscope.sources.tables import read_log_files, read_station_months_csv, stream_log_files
@@ -35,6 +36,17 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert [r.asDict() for r in sorted(got.collect(), key=key)] == [{c: r.get(c) for c in COLUMNS} for r in rows]
 
 
+def test_a_csv_file_is_parsed_with_exactly_its_columns(spark, tmp_path):
+    """Names made up for the test: a line break, a column twice, a file name that reads as a pattern."""
+    (tmp_path / "a[1] b%41.csv").write_text('"two\nlines",City,city,dt\n1,Ab,no,2000-01-01\n')
+    parsed = lambda df: re.findall(r"Relation ?\[([^]]*)\] csv", df._jdf.queryExecution().analyzed().toString())
+    assert [columns.count("#") for columns in parsed(read_station_months_csv(spark, str(tmp_path)))] == [4]
+    (tmp_path / "b.csv").write_text("dt,City\n2000-01-02,Cd\n")
+    got = read_station_months_csv(spark, str(tmp_path))
+    assert sorted(columns.count("#") for columns in parsed(got)) == [2, 4]
+    assert sorted((r["dt"], r["City"], r["Country"]) for r in got.collect()) == [("2000-01-01", "Ab", None), ("2000-01-02", "Cd", None)]
+
+
 def _write(folder, files):
     for name, lines in files.items():
         os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
