@@ -95,6 +95,21 @@ def test_first_query_of_the_live_history_runs_its_stream(spark, tmp_path):
     assert [r["City"] for r in stream_jobs.live_history_lookup(spark, str(tmp_path)).collect()] == ["Oldport"] * 3
 
 
+def test_polls_are_evened_out_before_a_task_sorts_them_by_country(spark, sf0001, polls, tmp_path):
+    """Polls of one input partition are written by several tasks, unless there are too few to be worth it."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    stations = live_jobs.store_baselines(spark, sf0001)[0]
+    before = spark.conf.get(merging)
+    try:
+        spark.conf.set(merging, "false")
+        live_stream.write_scored_batch(polls.coalesce(1), 0, stations, str(tmp_path))
+    finally:
+        spark.conf.set(merging, before)
+    tasks = {name.split("-")[1] for _, _, names in os.walk(tmp_path) for name in names if name.startswith("part-")}
+    assert len(tasks) > 1
+    assert live_stream.read_live_history(spark, str(tmp_path)).count() == polls.count()
+
+
 def test_days_are_the_same_in_any_order_and_over_restarts(spark, polls, tmp_path):
     late = polls.unionByName(polls.limit(50)).withColumn("_order", F.rand(7)).orderBy("_order").drop("_order").collect()
     landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))

@@ -98,8 +98,9 @@ def write_scored_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out
     seen = Observation()
     scored = (score_polls(batch, stations, threshold, materialize=False) if months is None
               else score_polls_by_month(batch, stations, months, threshold))
-    write_by(scored.observe(seen, F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous")),
-             "Country", f"{output}/{BATCH}{batch_id}")
+    counted = scored.observe(seen, F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous"))
+    # A task sorts what it writes by country: evened out first, it holds no more than a partition of usual size.
+    write_by(counted.hint("rebalance", "Country"), "Country", f"{output}/{BATCH}{batch_id}")
     if counts_output is not None:
         counts = batch.sparkSession.createDataFrame([(seen.get["scored"], seen.get["anomalous"])], "scored long, anomalous long")
         counts.write.mode("overwrite").parquet(f"{counts_output}/batch_id={batch_id}")
