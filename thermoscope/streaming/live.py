@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -95,14 +95,14 @@ def write_scored_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out
     """
     if batch.isEmpty():
         return
-    seen = Observation()
     scored = (score_polls(batch, stations, threshold, materialize=False) if months is None
               else score_polls_by_month(batch, stations, months, threshold))
-    counted = scored.observe(seen, F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous"))
+    folder = f"{output}/{BATCH}{batch_id}"
     # A task sorts what it writes by country: evened out first, it holds no more than a partition of usual size.
-    write_by(counted.hint("rebalance", "Country"), "Country", f"{output}/{BATCH}{batch_id}")
+    write_by(scored.hint("rebalance", "Country"), "Country", folder)
     if counts_output is not None:
-        counts = batch.sparkSession.createDataFrame([(seen.get["scored"], seen.get["anomalous"])], "scored long, anomalous long")
+        stored = _read(batch.sparkSession, output, [folder], LIVE_SCHEMA if months is None else MONTHLY_SCHEMA)
+        counts = stored.agg(F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalous"))
         counts.write.mode("overwrite").parquet(f"{counts_output}/batch_id={batch_id}")
 
 
